@@ -19,7 +19,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-WORKSPACE_CONF = "patronage.workspace.dir"
+WORKSPACE_CONF = "spark.patronage.workspace.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "patronage",
@@ -73,14 +73,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def workspace_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and models.
 
-    ``patronage.workspace.dir`` wins when set; otherwise a sub-folder of the
+    ``spark.patronage.workspace.dir`` wins when set (use it for durable outputs
+    shared between sessions); otherwise a per-application sub-folder of the
     shared checkpoint folder is used.
     """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/patronage"
+    # One folder per application: tables written by an earlier session (and
+    # possibly by older code) are never mistaken for this session's output.
+    return f"{root}/patronage/{spark.sparkContext.applicationId}"
 
 
 def workspace_for(spark: SparkSession, data_dir: str) -> str:
