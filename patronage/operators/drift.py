@@ -50,8 +50,13 @@ def _psi_from_shares(shares: DataFrame) -> DataFrame:
     paired = shares.groupBy("feature", "bucket").agg(
         F.max(F.when(F.col("side") == BASELINE, F.col("share"))).alias("_b"),
         F.max(F.when(F.col("side") == CURRENT, F.col("share"))).alias("_c"))
-    return paired.groupBy("feature").agg(
-        F.sum(psi_term(F.coalesce("_b", F.lit(0.0)), F.coalesce("_c", F.lit(0.0)))).alias("psi"))
+    terms = paired.select("feature", "bucket", psi_term(
+        F.coalesce("_b", F.lit(0.0)), F.coalesce("_c", F.lit(0.0))).alias("_t"))
+    # Add the terms in bucket order (at most a few dozen per feature), so the
+    # same samples always give the same PSI whatever the shuffle order.
+    ordered = F.array_sort(F.collect_list(F.struct("bucket", "_t")))
+    return terms.groupBy("feature").agg(
+        F.aggregate(ordered, F.lit(0.0), lambda acc, x: acc + x["_t"]).alias("psi"))
 
 
 def psi_own_bins(samples: DataFrame, buckets: int = 10) -> DataFrame:
