@@ -37,11 +37,13 @@ def _rational(p: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
-def _with_group_key(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    """Give an ungrouped input a constant key so joins stay equi-joins."""
-    if by:
-        return df, by
-    return df.withColumn("_g", F.lit(0)), ["_g"]
+def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a small per-group table; without groups, attach its one row as a
+    scalar subquery (a keyless join would plan a nested-loop join)."""
+    if keys:
+        return df.join(F.broadcast(small), keys, how)
+    packed = small.select(F.struct(*small.columns).alias("_s")).scalar()
+    return df.withColumn("_s", packed).select(*df.columns, *[f"_s.{c}" for c in small.columns])
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
@@ -68,7 +70,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*by, v.cast("double").alias("_v"))
     base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    base, keys = _with_group_key(base, by)
+    keys = by
 
     inner = [(j, p) for j, p in enumerate(probs) if 0.0 < p < 1.0]
     sketch_ps: list[float] = []
@@ -88,7 +90,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             bounds.append(F.when(full, F.col("_max")).otherwise(F.col("_sketch")[2 * idx + 1]).alias(f"_hi{j}"))
         windows = stats.select(*keys, "_n", *bounds)
         picked = _pick_ranks(base, windows, keys, inner)
-        stats = stats.join(picked, keys, "left")
+        stats = stats.join(picked, keys, "left") if keys else _attach(stats, picked, keys)
 
     items = []
     for j, p in enumerate(probs):
@@ -98,19 +100,15 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             items.append(F.col("_max"))
         else:
             items.append(F.col(f"_q{j}"))
-    out = stats.select(*keys, F.col("_n").alias("n"), F.array(*items).alias("quantiles"))
-    if not by:
-        out = out.drop("_g")
-    return out
+    return stats.select(*keys, F.col("_n").alias("n"), F.array(*items).alias("quantiles"))
 
 
 def _pick_ranks(base: DataFrame, windows: DataFrame, keys: list[str],
                 inner: list[tuple[int, float]]) -> DataFrame:
     """Exact order statistics for each bracketed quantile."""
     lo_cols = [f"_lo{j}" for j, _ in inner]
-    small_windows = F.broadcast(windows)
 
-    below = (base.join(small_windows.select(*keys, *lo_cols), keys)
+    below = (_attach(base, windows.select(*keys, *lo_cols), keys)
              .groupBy(*keys)
              .agg(*[F.sum(F.when(F.col("_v") < F.col(f"_lo{j}"), 1).otherwise(0))
                     .cast("long").alias(f"_below{j}") for j, _ in inner]))
@@ -126,13 +124,13 @@ def _pick_ranks(base: DataFrame, windows: DataFrame, keys: list[str],
             F.lit(den).cast("long").alias("_den"),
             F.col(f"_below{j}").alias("_below"),
         ))
-    target_rows = (windows.join(below, keys)
+    target_rows = (_attach(windows, below, keys)
                    .select(*keys, F.explode(F.array(*targets)).alias("_t"))
                    .select(*keys, "_t.*"))
 
     hit = F.array(*[F.when(F.col("_v").between(F.col(f"_lo{j}"), F.col(f"_hi{j}")), F.lit(j))
                     for j, _ in inner])
-    candidates = (base.join(small_windows, keys)
+    candidates = (_attach(base, windows, keys)
                   .select(*keys, "_v", F.filter(hit, lambda x: x.isNotNull()).alias("_ks"))
                   .where(F.size("_ks") > 0)
                   .select(*keys, "_v", F.explode("_ks").alias("_k"))
