@@ -11,7 +11,7 @@ from patronage.operators.features import align_features
 from patronage.operators.ordered import materialize
 from patronage.plans.features import BUILD_FEATURE_STORE_SQL, current_feature_store
 from patronage.plans.layout import layout_for
-from patronage.plans.model import ensure_model, latest_model_path, train_and_register
+from patronage.plans.model import latest_model_path, require_model, train_and_register
 from patronage.schemas import MODEL_FEATURES
 from patronage.sources import (
     export_csv,
@@ -240,11 +240,10 @@ def baseline_snapshot_job(spark: SparkSession, data_dir: str, refresh: bool = Fa
                          layout.output(BASELINE_BACKUP), refresh=refresh)
 
 
-def _prediction_drift(spark: SparkSession, data_dir: str, baseline: DataFrame,
-                      train_if_missing: bool = True) -> DataFrame:
-    if latest_model_path(spark, data_dir) is None and not train_if_missing:
+def _prediction_drift(spark: SparkSession, data_dir: str, baseline: DataFrame) -> DataFrame:
+    if latest_model_path(spark, data_dir) is None:
         return ops.unknown_prediction_drift(spark)
-    model, _ = ensure_model(spark, data_dir)
+    model, _ = require_model(spark, data_dir)
     current = align_features(current_feature_store(spark, data_dir))
     b = model_ops.log_predictions(model, align_features(baseline))
     c = model_ops.log_predictions(model, current)
@@ -252,7 +251,10 @@ def _prediction_drift(spark: SparkSession, data_dir: str, baseline: DataFrame,
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI and KS of the saved model's log-space predictions, snapshot against current."""
+    """PSI and KS of the saved model's log-space predictions, snapshot against current.
+
+    Without a saved model the statistics are null and the verdict ``Unknown``.
+    """
     snapshot = read_feature_snapshot(spark, layout_for(spark, data_dir).table("feature_snapshot"))
     return _prediction_drift(spark, data_dir, snapshot)
 
@@ -276,7 +278,7 @@ def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False) -
     baseline = (read_table(spark, frozen) if table_exists(spark, frozen)
                 else read_feature_snapshot(spark, layout.table("feature_snapshot")))
     decision = ops.retrain_decision(
-        _prediction_drift(spark, data_dir, baseline, train_if_missing=False)).first()
+        _prediction_drift(spark, data_dir, baseline)).first()
     retrain = bool(decision["retrain"]) or force
     reason = decision["reason"] if not force or decision["retrain"] else "forced"
     if retrain:

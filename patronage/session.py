@@ -73,17 +73,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def workspace_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and models.
 
-    ``spark.patronage.workspace.dir`` wins when set (use it for durable outputs
-    shared between sessions); otherwise a per-application sub-folder of the
-    shared checkpoint folder is used.
+    ``spark.patronage.workspace.dir`` wins when set; otherwise a sub-folder
+    of the shared checkpoint folder, one per version of this code.
     """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    # One folder per application: tables written by an earlier session (and
-    # possibly by older code) are never mistaken for this session's output.
-    return f"{root}/patronage/{spark.sparkContext.applicationId}"
+    # Keyed by the library's code: sessions running the same code share
+    # their tables and models, while tables written by other code versions
+    # are never mistaken for current output.
+    return f"{root}/patronage/{code_version()}"
+
+
+_CODE_VERSION: str | None = None
+
+
+def code_version() -> str:
+    """A short hash of the package's source files."""
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        package = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    digest.update(os.path.relpath(path, package).encode("utf-8"))
+                    with open(path, "rb") as fh:
+                        digest.update(fh.read())
+        _CODE_VERSION = f"v{__import__('patronage').__version__}-{digest.hexdigest()[:12]}"
+    return _CODE_VERSION
 
 
 def workspace_for(spark: SparkSession, data_dir: str) -> str:
