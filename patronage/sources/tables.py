@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage import schemas
@@ -94,3 +95,19 @@ def read_clv_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.LOG_LINES, ("host", "file", "line_no", "value"))
+
+
+def read_log_files(spark: SparkSession, folder: str, host: str = "local",
+                   pattern: str = "*.log") -> DataFrame:
+    """Raw lines of the log files in ``folder`` whose names match ``pattern``.
+
+    The default pattern takes live files only (``app.log``, not the rotated
+    ``app.log.1``). Each line is tagged with ``host`` and its file name. Text
+    scans carry no line numbers, so ``line_no`` is null; jobs that need the
+    order of lines (the tail) should read a table that records it.
+    """
+    lines = spark.read.option("pathGlobFilter", pattern).text(folder)
+    return lines.select(F.lit(host).alias("host"),
+                        F.col("_metadata.file_name").alias("file"),
+                        F.lit(None).cast("long").alias("line_no"),
+                        F.col("value"))

@@ -81,3 +81,17 @@ def test_baseline_is_created_once_backed_up_and_restored(spark, sf001, tmp_path)
     restored = restore_baseline(spark, base, backup)
     assert restored.agg(F.sum("monetary")).first()[0] == fs.agg(F.sum("monetary")).first()[0]
     assert read_table(spark, backup).count() == fs.count()
+
+
+def test_log_files_are_read_with_their_names(spark, tmp_path):
+    from patronage.operators import logs
+    from patronage.sources import read_log_files
+    # Log lines below are made up for the test.
+    (tmp_path / "app.log").write_text(
+        "2024-01-01 10:00:00,000 — api — ERROR — boom\nplain line\n", encoding="utf-8")
+    (tmp_path / "app.log.1").write_text(
+        "2023-12-31 10:00:00,000 — api — INFO — rotated\n", encoding="utf-8")
+    lines = read_log_files(spark, str(tmp_path))
+    assert sorted((r.file, r.value) for r in lines.collect()) == [
+        ("app.log", "2024-01-01 10:00:00,000 — api — ERROR — boom"), ("app.log", "plain line")]
+    assert [r.level for r in logs.parse_logs(lines).collect()] == ["ERROR"]
