@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import money_sum, month_start, round_half_even
+from patronage.functions import MONEY, money_sum, month_start, round_half_even
 from patronage.operators.features import amount_of
 from patronage.operators.ordered import approx_quantiles, exact_quantiles
 
@@ -130,3 +130,25 @@ def executive_summary(purchases: DataFrame, features: DataFrame, unified: DataFr
         "customers", "transactions", "revenue", "avg_order_value",
         most_common(features, "persona").alias("top_persona"),
         churn.alias("churn_rate"), avg_clv.alias("avg_clv"), top_segment.alias("top_segment"))
+
+
+def cart_funnel(cart_events: DataFrame) -> DataFrame:
+    """Cart events, conversions and abandoned cart value per category and channel.
+
+    Category and channel are taken as spelled, null as ``Unknown``; copies
+    count as events. conversion_rate is over events whose outcome is known;
+    abandoned_value sums the known cart values of carts not converted.
+    """
+    value = F.when(~F.isnan("cart_value"), F.col("cart_value"))
+    return (cart_events
+            .groupBy(F.coalesce("category", F.lit("Unknown")).alias("category"),
+                     F.coalesce("channel", F.lit("Unknown")).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count("converted").alias("known_outcome"),
+                 F.sum(F.when(F.col("converted") == 1, 1).otherwise(0)).cast("long").alias("converted"),
+                 F.sum(F.when(F.col("converted") == 0, value.cast(MONEY))).cast("double")
+                 .alias("abandoned_value"))
+            .select("category", "channel", "events", "known_outcome", "converted",
+                    F.try_divide(F.col("converted").cast("double"), F.col("known_outcome"))
+                    .alias("conversion_rate"),
+                    F.coalesce("abandoned_value", F.lit(0.0)).alias("abandoned_value")))

@@ -50,7 +50,7 @@ def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner"
 #: ``percentile`` or an ordinary window); larger ones are always distributed.
 #: The session setting ``spark.patronage.maxSingleTaskRows`` overrides it
 #: (0 always takes the distributed route).
-MAX_SINGLE_TASK_ROWS = 2_000_000
+MAX_SINGLE_TASK_ROWS = 1_000_000
 SINGLE_TASK_CONF = "spark.patronage.maxSingleTaskRows"
 
 

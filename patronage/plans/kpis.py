@@ -12,7 +12,7 @@ from patronage.plans.layout import layout_for
 from patronage.plans.playbook import UNIFIED_CUSTOMERS_SQL, clv_residuals, unified
 from patronage.plans.rfm import RFM_SEGMENTATION_SQL, RFM_TABLE_SQL, current_segments
 from patronage.plans.features import BUILD_FEATURE_STORE_SQL
-from patronage.sources import export_csv, read_purchases
+from patronage.sources import export_csv, read_cart_events, read_purchases
 
 REPORTS = "reports"
 
@@ -130,6 +130,18 @@ SELECT o.customers, o.transactions, o.revenue, o.avg_order_value,
 FROM o, c, u
 """
 
+#: Cart events, conversions and abandoned value per category and channel.
+CART_FUNNEL_SQL = """
+SELECT coalesce(category, 'Unknown') AS category, coalesce(channel, 'Unknown') AS channel,
+       count(*) AS events, count(converted) AS known_outcome,
+       count(*) FILTER (WHERE converted = 1) AS converted,
+       CAST(count(*) FILTER (WHERE converted = 1) AS DOUBLE)
+         / nullif(count(converted), 0) AS conversion_rate,
+       CAST(coalesce(sum(CAST(CASE WHEN NOT isnan(cart_value) THEN cart_value END AS DECIMAL(18,6)))
+            FILTER (WHERE converted = 0), 0) AS DOUBLE) AS abandoned_value
+FROM cart_events GROUP BY 1, 2
+"""
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -197,6 +209,12 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.histogram(clv_residuals(spark, data_dir), "residual", 50)
 
 
+def cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart events, conversion rate and abandoned cart value per category and channel."""
+    carts = read_cart_events(spark, layout_for(spark, data_dir).table("cart_events"))
+    return ops.cart_funnel(carts)
+
+
 def persona_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, subscriber share and churn rate per persona."""
     return ops.persona_summary(current_feature_store(spark, data_dir))

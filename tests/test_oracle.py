@@ -49,6 +49,7 @@ CASES = [
     ("residual_histogram", kpis.residual_histogram, kpis.RESIDUAL_HISTOGRAM_SQL, ["bin"]),
     ("persona_summary", kpis.persona_summary, kpis.PERSONA_SUMMARY_SQL, ["persona"]),
     ("executive_summary", kpis.executive_summary, kpis.EXECUTIVE_SUMMARY_SQL, None),
+    ("cart_funnel", kpis.cart_funnel, kpis.CART_FUNNEL_SQL, ["category", "channel"]),
     ("unified_customers", playbook.unified_customers, playbook.UNIFIED_CUSTOMERS_SQL, ["customer_id"]),
     ("value_tier", playbook.value_tier, playbook.VALUE_TIER_SQL, ["customer_id"]),
     ("campaign_cost", playbook.campaign_cost, playbook.CAMPAIGN_COST_SQL, ["customer_id"]),
