@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import logs as ops
 from patronage.plans.layout import layout_for
 from patronage.sources import read_log_lines, read_table, table_exists, write_and_reload
+from patronage.sources.tables import is_missing_path
 from patronage.streaming import logs as log_streams
 from patronage.streaming import purchases as purchase_streams
 
@@ -121,6 +122,18 @@ def line_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.line_severity(_lines(spark, data_dir))
 
 
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's output table; empty when no batch has written one yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except Exception as exc:
+        if not is_missing_path(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     layout = layout_for(spark, data_dir)
     base = layout.output(f"{STREAMS}/{name}")
@@ -137,7 +150,7 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_filter_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
-    return spark.read.schema("host string, file string, line_no long, value string").parquet(output)
+    return _read_output(spark, output, "host string, file string, line_no long, value string")
 
 
 def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
@@ -147,7 +160,9 @@ def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_counts_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
-    return log_streams.read_log_counts(spark, output)
+    updates = _read_output(spark, output, "minute timestamp_ntz, level string, lines long, "
+                                          "batch_id long")
+    return log_streams.latest_counts(updates)
 
 
 def purchase_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +171,4 @@ def purchase_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     source = layout_for(spark, data_dir).table("purchases")
     query = purchase_streams.monthly_revenue_stream(spark, source, output, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return _read_output(spark, output, "month date, revenue double, orders long")

@@ -70,8 +70,12 @@ def log_counts_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _trigger(writer, available_now, processing_time).start()
 
 
-def read_log_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current per-minute counts: the newest update of every (minute, level)."""
-    updates = spark.read.parquet(output)
+def latest_counts(updates: DataFrame) -> DataFrame:
+    """The newest count of every (minute, level) among the batch updates."""
     return (updates.groupBy("minute", "level")
             .agg(F.max_by("lines", "batch_id").alias("lines")))
+
+
+def read_log_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current per-minute counts kept by :func:`log_counts_stream`."""
+    return latest_counts(spark.read.parquet(output))

@@ -72,3 +72,9 @@ def test_log_streams_resume_and_equal_batch(spark, sf001, tmp_path):
     want_c = logs.timeline(logs.parse_logs(logs.live_files(lines))).toPandas()
     assert not compare_frames(got_c[["minute", "level", "lines"]], want_c, ["minute", "level"])
     assert isinstance(got_c, pd.DataFrame)
+
+
+def test_streams_without_input_give_empty_results(spark, tmp_path):
+    from patronage.plans.logs import _read_output
+    empty = _read_output(spark, str(tmp_path / "never-written"), "month date, revenue double, orders long")
+    assert empty.count() == 0 and empty.columns == ["month", "revenue", "orders"]
