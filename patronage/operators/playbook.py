@@ -216,3 +216,22 @@ def customer_timeline(purchases: DataFrame, customer_id: int) -> DataFrame:
         F.coalesce("category", F.lit("Unknown")).alias("category"),
         F.coalesce("channel", F.lit("Unknown")).alias("channel"),
     ).orderBy(F.asc_nulls_last("order_date"), F.asc("order_id"))
+
+
+def forecast_vs_published(unified: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per RFM segment: the in-house forecast against the published score.
+
+    ``forecast`` holds customer_id and the model's predicted_clv; only
+    customers present in both tables count. The gap is forecast minus
+    published.
+    """
+    both = unified.select("customer_id", "rfm_segment",
+                          F.col("predicted_clv").alias("_published")).join(
+        forecast.select("customer_id", F.col("predicted_clv").alias("_forecast")), "customer_id")
+    gap = F.col("_forecast") - F.col("_published")
+    return both.groupBy("rfm_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("_forecast").alias("avg_forecast_clv"),
+        F.avg("_published").alias("avg_published_clv"),
+        F.avg(gap).alias("mean_gap"),
+        F.avg(F.abs(gap)).alias("mean_abs_gap"))
