@@ -25,6 +25,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
     if inner:
         # One row per group, used four times below: compute the sketch once.
-        stats = stats.checkpoint(eager=True)
+        stats = materialize(stats)
         small = math.ceil(4.0 / (margin - 1.0 / accuracy))
         bounds = []
         for idx, (j, _) in enumerate(inner):
@@ -267,7 +268,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str], sums: Sequence[str],
     if checkpoint:
         # Fix partition ids and row numbers: a recomputation after a lost
         # executor must see exactly the same layout.
-        keyed = keyed.checkpoint(eager=True)
+        keyed = materialize(keyed)
     totals = keyed.groupBy("_pid", *by).agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
     w_before = (Window.partitionBy(*by).orderBy("_pid")
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -288,4 +289,9 @@ def materialize(df: DataFrame) -> DataFrame:
     is computed once, and so a lost executor recomputes from the checkpoint
     rather than from the raw tables.
     """
-    return df.checkpoint(eager=True)
+    # Persist first: a reliable checkpoint otherwise computes the plan twice
+    # (once to count, once to write). The cache is dropped once written.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
