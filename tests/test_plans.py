@@ -47,3 +47,45 @@ def test_no_python_or_pairwise_operators(spark, sf001, fresh_workspace):
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                        "BroadcastNestedLoopJoin"):
             assert banned not in text, (name, banned)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from patronage.operators import features as f_ops
+    from patronage.sources import read_customer_status, read_purchases
+
+    raw = read_purchases(spark, f"{sf001}/purchases.parquet")
+    status = read_customer_status(spark, f"{sf001}/customer_status.parquet")
+    a = f_ops.feature_store(raw.repartition(3), status).toPandas()
+    b = f_ops.feature_store(raw.repartition(17, "order_id"), status.repartition(5)).toPandas()
+    a = a.sort_values("customer_id").reset_index(drop=True)
+    b = b.sort_values("customer_id").reset_index(drop=True)
+    assert a.equals(b)
+    s1 = rfm.segmentation(raw.repartition(2)).toPandas().sort_values("customer_id")
+    s2 = rfm.segmentation(raw.repartition(13)).toPandas().sort_values("customer_id")
+    assert s1.reset_index(drop=True).equals(s2.reset_index(drop=True))
+
+
+def test_hot_customer_is_reduced_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from patronage.operators import features as f_ops
+    from patronage.schemas import PURCHASES
+
+    # One customer holds a third of the rows; the rows are made up for the test.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 1_000_000).cast("long")
+        .alias("customer_id"),
+        F.col("id").cast("string").alias("order_id"),
+        F.timestamp_add("MINUTE", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("order_date"),
+        F.lit("10.00").alias("amount"), F.lit("Books").alias("category"), F.lit("App").alias("channel"),
+        F.lit(1).alias("is_repeat"), F.lit(None).cast("string").alias("persona"),
+        F.lit(None).cast("int").alias("is_subscriber"), F.lit(None).cast("string").alias("subscription_plan"),
+        F.lit(None).cast("int").alias("is_churned"))
+    rows = spark.createDataFrame(rows.rdd, PURCHASES)
+    fs = f_ops.feature_store(rows, None)
+    text = plan_text(fs)
+    # partial aggregation below the exchange on customer_id
+    exchange = text.index("Exchange hashpartitioning(customer_id")
+    assert "HashAggregate" in text[exchange:]
+    hot = fs.where(F.col("customer_id") == 7).first()
+    assert hot.frequency == 10_000 and hot.monetary == 100_000.0
