@@ -29,6 +29,7 @@ def purchases(spark, rows):
 
 @pytest.fixture()
 def shared(spark):
+    # Five small purchases, made up for the test.
     return purchases(spark, [
         (1, 10, D(2024, 1, 5), 100, "A", "web"),
         (1, 11, D(2024, 1, 10), 150, "B", "web"),
@@ -74,6 +75,7 @@ def test_cohorts_of_shared_table(shared):
 
 @pytest.fixture()
 def rfm_rows(spark):
+    # Four small purchases, made up for the test.
     return purchases(spark, [
         (1, 10, D(2024, 1, 1), 100), (1, 11, D(2024, 2, 1), 120),
         (2, 20, D(2024, 1, 10), 60), (3, 30, D(2024, 3, 1), 80),
@@ -121,6 +123,7 @@ def test_part_of_a_day_is_zero_days(spark):
 
 
 def test_dirty_amounts_and_categories(spark):
+    # Deliberately malformed amounts, made up for the test.
     rows = purchases(spark, [
         (1, 1, D(2024, 1, 1), "abc"), (1, 2, D(2024, 1, 1), "NaN"), (1, 3, D(2024, 1, 1), None),
         (1, 4, D(2024, 1, 1), " 12.5 "), (1, 5, D(2024, 1, 1), "12,50"), (1, 6, D(2024, 1, 1), "-3"),
@@ -134,6 +137,7 @@ def test_dirty_amounts_and_categories(spark):
 
 
 def test_customer_without_status_gets_defaults(spark, shared):
+    # Status rows made up for the test (customer 1 sent twice, 9 never bought).
     status = spark.createDataFrame(
         [(1, "Loyalist", 1, None, None, None, None, None, None, None, None),
          (1, "Loyalist", 1, None, None, None, None, None, None, None, None),
