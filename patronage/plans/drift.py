@@ -264,7 +264,8 @@ def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.retrain_decision(prediction_drift(spark, data_dir))
 
 
-def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False,
+                      params: model_ops.BoostingParams = model_ops.BoostingParams()) -> DataFrame:
     """Check prediction drift against the baseline; retrain and refresh it when needed.
 
     The baseline is the one frozen by :func:`baseline_snapshot_job`, or the
@@ -282,7 +283,7 @@ def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False) -
     retrain = bool(decision["retrain"]) or force
     reason = decision["reason"] if not force or decision["retrain"] else "forced"
     if retrain:
-        registered = train_and_register(spark, data_dir)
+        registered = train_and_register(spark, data_dir, params)
         save_baseline(current_feature_store(spark, data_dir), frozen,
                       layout.output(BASELINE_BACKUP), refresh=True)
         return registered.select(

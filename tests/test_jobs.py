@@ -25,3 +25,29 @@ def test_outputs_of_different_inputs_never_mix(spark, data_root, fresh_workspace
     a = layout_for(spark, f"{data_root}/sf0.01").output("t")
     b = layout_for(spark, f"{data_root}/sf0.001").output("t")
     assert a != b and a.startswith(fresh_workspace)
+
+
+def test_retrain_only_on_drift_or_request(spark, sf001, fresh_workspace):
+    from patronage.operators.model import BoostingParams
+
+    small = BoostingParams(max_iter=15, max_depth=3)
+    model.train_and_register(spark, sf001, small)
+    drift.baseline_snapshot_job(spark, sf001)
+    calm = drift.drift_retrain_job(spark, sf001).first()
+    assert not calm.retrained and calm.reason == "No significant drift"
+    assert calm.psi == 0.0 and calm.ks_p_value == 1.0
+    assert calm.model_path.endswith("v0001")
+    forced = drift.drift_retrain_job(spark, sf001, force=True, params=small).first()
+    assert forced.retrained and forced.reason == "forced" and forced.model_path.endswith("v0002")
+    assert model.latest_model_path(spark, sf001).endswith("v0002")
+
+
+def test_report_figures_match_the_queries(spark, sf001, fresh_workspace):
+    from patronage.plans import kpis
+
+    figures = {(r.report, r.item, r.metric): r.value for r in kpis.reports_job(spark, sf001).collect()}
+    overview = kpis.business_overview(spark, sf001).first()
+    assert figures[("business", "all", "revenue")] == overview.revenue
+    assert figures[("business", "all", "customers")] == overview.customers
+    segments = {k[1]: v for k, v in figures.items() if k[0] == "segments"}
+    assert sum(segments.values()) == overview.customers
