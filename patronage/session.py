@@ -55,7 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     single-machine runs work out of the box.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions: the server owns the checkpoint folder.
+        if root:
+            return root
+        raise RuntimeError("spark.checkpoint.dir is not set on the Spark Connect server")
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
