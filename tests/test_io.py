@@ -95,3 +95,15 @@ def test_log_files_are_read_with_their_names(spark, tmp_path):
     assert sorted((r.file, r.value) for r in lines.collect()) == [
         ("app.log", "2024-01-01 10:00:00,000 — api — ERROR — boom"), ("app.log", "plain line")]
     assert [r.level for r in logs.parse_logs(lines).collect()] == ["ERROR"]
+
+
+def test_only_a_missing_cleaned_table_falls_back(spark, sf001, fresh_workspace):
+    import pathlib
+
+    target = pathlib.Path(layout_for(spark, sf001).output(feature_jobs.CLEAN_PURCHASES))
+    target.mkdir(parents=True)
+    # Not a Parquet file: made up for the test to simulate a damaged table.
+    (target / "part-00000.parquet").write_bytes(b"this is not parquet")
+    with pytest.raises(Exception) as caught:
+        feature_jobs.load_purchases(spark, sf001).collect()
+    assert "PATH_NOT_FOUND" not in str(caught.value)
