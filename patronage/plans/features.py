@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import features as ops
 from patronage.plans.layout import Layout, layout_for
+from patronage.schemas import CLEAN_PURCHASES as CLEAN_PURCHASES_SCHEMA
 from patronage.sources import (
     read_cart_events,
     read_customer_status,
@@ -248,7 +249,7 @@ def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layout = layout_for(spark, data_dir)
     try:
-        df = spark.read.parquet(layout.output(CLEAN_PURCHASES))
+        df = spark.read.schema(CLEAN_PURCHASES_SCHEMA).parquet(layout.output(CLEAN_PURCHASES))
         df.schema
         return df
     except Exception as exc:
