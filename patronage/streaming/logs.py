@@ -44,9 +44,16 @@ def log_count_updates(lines: DataFrame, keyword: str = "", level: str = "ALL",
     """
     live = ops.live_files(lines).where(ops.line_filter(keyword, level))
     records = ops.parse_logs(live).where(F.col("timestamp").isNotNull())
-    if watermark:
-        records = records.withWatermark("timestamp", watermark)
-    return ops.timeline(records)
+    if not watermark:
+        return ops.timeline(records)
+    # Watermarks need a zone-aware event time; grouping by a window on it lets
+    # the state of closed minutes be dropped. The minute returns to the
+    # zone-less type through the same session zone, so values are unchanged.
+    event = records.withColumn("_event", F.col("timestamp").cast("timestamp"))
+    counts = (event.withWatermark("_event", watermark)
+              .groupBy(F.window("_event", "1 minute").alias("_w"), "level")
+              .agg(F.count(F.lit(1)).alias("lines")))
+    return counts.select(F.col("_w.start").cast("timestamp_ntz").alias("minute"), "level", "lines")
 
 
 def log_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -78,3 +78,13 @@ def test_streams_without_input_give_empty_results(spark, tmp_path):
     from patronage.plans.logs import _read_output
     empty = _read_output(spark, str(tmp_path / "never-written"), "month date, revenue double, orders long")
     assert empty.count() == 0 and empty.columns == ["month", "revenue", "orders"]
+
+
+def test_log_counts_with_a_watermark(spark, sf001, tmp_path):
+    table = os.path.join(sf001, "log_lines.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    log_streams.log_counts_stream(spark, table, out, ckpt, watermark="3650 days").awaitTermination()
+    got = log_streams.read_log_counts(spark, out).toPandas()
+    lines = spark.read.parquet(table)
+    want = logs.timeline(logs.parse_logs(logs.live_files(lines))).toPandas()
+    assert not compare_frames(got[["minute", "level", "lines"]], want, ["minute", "level"])
