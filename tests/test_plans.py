@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from patronage.plans import kpis, playbook, rfm
 
 
@@ -47,6 +49,8 @@ def test_no_python_or_pairwise_operators(spark, sf001, fresh_workspace):
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                        "BroadcastNestedLoopJoin"):
             assert banned not in text, (name, banned)
+        # no window over all rows in one task
+        assert not re.search(r"Window \[[^\n]*\], \[\], \[", text), name
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
