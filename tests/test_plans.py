@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from patronage.plans import kpis, playbook, rfm
 
 
@@ -11,6 +9,27 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unpartitioned_windows(text: str) -> list[str]:
+    """Window operators over all rows in one task.
+
+    Spark prints ``Window [exprs], [partition], [order]``; without a
+    partition the middle list is left out.
+    """
+    return [line for line in text.split("\n")
+            if "Window [" in line and line.count("], [") < 2]
+
+
+def test_window_check_sees_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    global_rank = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    per_group = spark.range(10).withColumn(
+        "r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert unpartitioned_windows(plan_text(global_rank))
+    assert not unpartitioned_windows(plan_text(per_group))
+
+
 def test_customer_filter_reaches_the_scan(spark, sf001):
     text = plan_text(playbook.customer_timeline(spark, sf001))
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,100000)]" in text
@@ -49,8 +68,7 @@ def test_no_python_or_pairwise_operators(spark, sf001, fresh_workspace):
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                        "BroadcastNestedLoopJoin"):
             assert banned not in text, (name, banned)
-        # no window over all rows in one task
-        assert not re.search(r"Window \[[^\n]*\], \[\], \[", text), name
+        assert not unpartitioned_windows(text), name
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
