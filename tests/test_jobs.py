@@ -51,3 +51,23 @@ def test_report_figures_match_the_queries(spark, sf001, fresh_workspace):
     assert figures[("business", "all", "customers")] == overview.customers
     segments = {k[1]: v for k, v in figures.items() if k[0] == "segments"}
     assert sum(segments.values()) == overview.customers
+
+
+def test_jobs_accept_empty_tables(spark, tmp_path, fresh_workspace):
+    from patronage import schemas
+    from patronage.plans import cohorts, features, kpis, logs, playbook, rfm
+
+    folder = str(tmp_path / "empty")
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    jobs = [features.build_feature_store, features.point_in_time_features,
+            features.future_value_label, rfm.rfm_segmentation_job, rfm.rfm_rank_scores,
+            cohorts.cohort_retention_job, cohorts.cohort_retention_wide, kpis.business_overview,
+            kpis.executive_summary, kpis.clv_histogram,
+            playbook.retention_playbook_job, playbook.top_customers, drift.drift_monitoring_job,
+            drift.psi_baseline_bins, drift.distribution_overlay, logs.log_ingest_job,
+            logs.log_stream_job, logs.purchase_stream_revenue]
+    for job in jobs:
+        assert job(spark, folder).count() in (0, 1), job.__name__
+    # the report table lists every figure, each null or zero
+    assert kpis.reports_job(spark, folder).where("value <> 0").count() == 0
