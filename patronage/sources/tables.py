@@ -42,13 +42,22 @@ def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
     return reader.format(fmt)
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  required: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; absent optional columns read as null.
+def _csv_twin(path: str) -> str | None:
+    return path[: -len(".parquet")] + ".csv" if path.endswith(".parquet") else None
 
-    Columns named in ``required`` must exist in the stored data, otherwise a
-    :class:`MissingColumnsError` names them.
-    """
+
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(fmt).option("header", True).load(path).schema
+        return True
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            return False
+        raise
+
+
+def _read_declared(spark: SparkSession, path: str, schema: T.StructType,
+                   required: Sequence[str], fmt: str) -> DataFrame:
     if required:
         stored = spark.read.format(fmt).option("header", True).load(path).columns \
             if fmt == "csv" else spark.read.format(fmt).load(path).columns
@@ -58,13 +67,29 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     return _reader(spark, schema, fmt).load(path)
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType,
+                  required: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with ``schema``; absent optional columns read as null.
+
+    Columns named in ``required`` must exist in the stored data, otherwise a
+    :class:`MissingColumnsError` names them. A ``<name>.parquet`` path that
+    does not exist is read from ``<name>.csv`` (with a header row) when that
+    exists, so folders of CSV exports work as well.
+    """
+    try:
+        return _read_declared(spark, path, schema, required, fmt)
+    except AnalysisException as exc:
+        twin = _csv_twin(path) if fmt == "parquet" else None
+        if twin and is_missing_path(exc) and _exists(spark, twin, "csv"):
+            return _read_declared(spark, twin, schema, required, "csv")
+        raise
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Like :func:`read_declared`, but a path that does not exist gives no rows."""
     try:
-        df = _reader(spark, schema, fmt).load(path)
-        df.schema  # resolve now so a missing path is seen here
-        return df
+        return read_declared(spark, path, schema, (), fmt)
     except AnalysisException as exc:
         if is_missing_path(exc):
             return spark.createDataFrame([], schema)

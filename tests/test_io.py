@@ -107,3 +107,20 @@ def test_only_a_missing_cleaned_table_falls_back(spark, sf001, fresh_workspace):
     with pytest.raises(Exception) as caught:
         feature_jobs.load_purchases(spark, sf001).collect()
     assert "PATH_NOT_FOUND" not in str(caught.value)
+
+
+def test_csv_exports_are_read_when_there_is_no_parquet(spark, sf001, tmp_path):
+    import pandas as pd
+
+    from patronage.plans import kpis
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    raw = spark.read.parquet(os.path.join(sf001, "purchases.parquet")).limit(500).toPandas()
+    raw.to_csv(folder / "purchases.csv", index=False)
+    df = read_purchases(spark, str(folder / "purchases.parquet"))
+    assert df.schema == PURCHASES and df.count() == 500
+    back = df.toPandas()
+    assert back["order_date"].equals(pd.to_datetime(raw["order_date"]))
+    assert kpis.business_overview(spark, str(folder)).first().transactions == 500
+    assert read_customer_status(spark, str(folder / "customer_status.parquet")).count() == 0
