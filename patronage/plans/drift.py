@@ -57,7 +57,8 @@ b AS (SELECT e.side, e.feature, i,
                       / any_value(e.n), 0.0001) AS share
       FROM e CROSS JOIN range(10) r(i) JOIN s ON s.side = e.side AND s.feature = e.feature
       GROUP BY e.side, e.feature, i)
-SELECT bb.feature, sum((bb.share - cc.share) * ln(bb.share / cc.share)) AS psi
+SELECT bb.feature,
+       list_sum(list((bb.share - cc.share) * ln(bb.share / cc.share) ORDER BY bb.i)) AS psi
 FROM b bb JOIN b cc ON bb.feature = cc.feature AND bb.i = cc.i
 WHERE bb.side = 'baseline' AND cc.side = 'current'
 GROUP BY bb.feature
@@ -75,7 +76,8 @@ g AS (SELECT n.side, n.feature, n.n, r.bucket FROM n CROSS JOIN range(1, 11) r(b
 c AS (SELECT side, feature, bucket, count(*) AS c FROM t GROUP BY side, feature, bucket),
 sh AS (SELECT g.side, g.feature, g.bucket, greatest(coalesce(c.c, 0) / g.n, 0.0001) AS share
        FROM g LEFT JOIN c USING (side, feature, bucket))
-SELECT bb.feature, sum((bb.share - cc.share) * ln(bb.share / cc.share)) AS psi
+SELECT bb.feature,
+       list_sum(list((bb.share - cc.share) * ln(bb.share / cc.share) ORDER BY bb.bucket)) AS psi
 FROM sh bb JOIN sh cc ON bb.feature = cc.feature AND bb.bucket = cc.bucket
 WHERE bb.side = 'baseline' AND cc.side = 'current'
 GROUP BY bb.feature
