@@ -34,7 +34,7 @@ PIECES = regex.compile(
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 LEXICON_WORDS = 1 << 16
 #: Encoded words that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def byte_alphabet() -> dict[str, int]:

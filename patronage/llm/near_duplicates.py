@@ -9,8 +9,10 @@ rest are compared on their whole sets of shingles.
 
 Groups of copies stay cheap. Documents with equal sets are represented by one
 of them, and in a band's bucket everything is first compared with a single
-member. Only members that this leaves in different components are then
-compared with each other.
+member. Members that this leaves in different components may still be linked
+with each other. Such pairs are few, because shingles that no other of these
+documents has bound a pair's similarity from above: a copy with many edits of
+its own is similar to nothing else in its group.
 """
 
 from __future__ import annotations
@@ -155,6 +157,24 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
             .mapInArrow(run, "a long, b long"))
 
 
+def lone_shingles(documents: DataFrame) -> DataFrame:
+    """doc and alone, the number of its shingles that no other of these documents has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_groups(batch.column("text")):
+                sets = list(shingle_sets(data, offsets))
+                ends = np.cumsum([0, *map(len, sets)])
+                yield pa.record_batch({
+                    "doc": batch.column("doc").slice(at, len(sets)),
+                    "shingles": pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
+
+    held = documents.mapInArrow(run, "doc long, shingles array<long>").select(
+        "doc", F.explode("shingles").alias("shingle"))
+    return (held.groupBy("shingle").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
+            .filter(F.col("doc") == F.col("last")).groupBy("doc").agg(F.count("*").alias("alone")))
+
+
 def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text",
                     percent: int = 85) -> DataFrame:
     """Group documents whose word shingles are similar by at least ``percent``.
@@ -200,10 +220,18 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
     apart = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
              .filter(F.col("low") < F.col("high")).select("key"))
     rest = settled(placed.join(apart, "key", "left_semi"))
+    members = documents.select("doc", "text").join(rest.select("doc").distinct(), "doc", "left_semi")
+    rest = settled(rest.join(lone_shingles(members), "doc", "left").select(
+        "key", "doc", "n", "own", F.coalesce("alone", F.lit(0)).alias("alone"),
+        (F.col("doc") == F.col("head.doc")).alias("is_head")))
     x, y = rest.alias("x"), rest.alias("y")
+    # What two sets share is at most what each shares with anyone; what they hold
+    # together is at least one of them and what the other has alone.
+    shared = F.least(F.col("x.n") - F.col("x.alone"), F.col("y.n") - F.col("y.alone"))
+    together = F.greatest(F.col("x.n") + F.col("y.alone"), F.col("y.n") + F.col("x.alone"))
     second = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc") < F.col("y.doc"))
-                     & (F.col("x.own") != F.col("y.own")) & (F.col("x.doc") != F.col("x.head.doc"))
-                     & similar_size(F.col("x.n"), F.col("y.n")))
+                     & (F.col("x.own") != F.col("y.own")) & ~F.col("x.is_head")
+                     & (100 * shared >= percent * together))
               .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
                       F.least("x.n", "y.n").alias("n")).distinct())
     more = settled(confirmed(settled(plausible(second, single, similarity)), documents, percent))

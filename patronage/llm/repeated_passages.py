@@ -32,10 +32,19 @@ GRAM = 64
 #: Anchors sorted at once by a task. A group of equal 64 bytes with more members
 #: is not gathered; its windows are counted one by one instead.
 AT_ONCE = 50_000
+#: Texts whose surroundings or remains are built before they are passed on.
+TEXTS_AT_ONCE = 500
 
 _BYTES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bounds what a task holds."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from every position."""
     up, down = powers(len(data) + 1)
@@ -88,7 +97,7 @@ def find_anchors(texts: DataFrame) -> DataFrame:
 def surroundings(texts: DataFrame) -> DataFrame:
     """The text around each anchor of ``texts`` (doc, text, anchors): before it, backwards, and from it on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             doc, at, gram, left, right = [], [], [], [], []
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py()
@@ -216,7 +225,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 def cut_out(texts: DataFrame) -> DataFrame:
     """Delete the spans of each row (text, spans) and add kept, n_bytes, n_removed and n_spans."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept, sizes, removed, merged = [], [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data, joined = text.as_py() or b"", []

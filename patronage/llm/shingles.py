@@ -9,7 +9,7 @@ import pyarrow as pa
 
 SHINGLE = 5
 #: Texts are hashed in groups of about this many bytes, which bounds the memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
