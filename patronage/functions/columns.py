@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Money is summed as a fixed-point decimal so that totals do not depend on
-#: the order rows arrive in; 18 digits keep the fast long-backed path.
-MONEY = T.DecimalType(18, 6)
+#: the order rows arrive in. A number too large for it is an error, never a zero.
+MONEY = T.DecimalType(28, 6)
 
 #: A decimal number with an optional sign: "12", "-3.5", "+.25", "7.".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -42,9 +42,9 @@ def parse_amount(c: Column | str, default: float | None = 0.0,
     if source_type is not None and not isinstance(source_type, T.StringType):
         as_double = c.cast("double")
         valid = as_double.isNotNull() & ~F.isnan(as_double)
-        return F.when(valid, as_double.try_cast(MONEY)).otherwise(fallback)
+        return F.when(valid, as_double.cast(MONEY)).otherwise(fallback)
     text = trimmed(c)
-    parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(MONEY))
+    parsed = F.when(text.rlike(DECIMAL_TEXT), text.cast(MONEY))
     return F.coalesce(parsed, fallback)
 
 

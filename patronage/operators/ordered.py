@@ -47,31 +47,9 @@ def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner"
     return df.withColumn("_s", packed).select(*df.columns, *[f"_s.{c}" for c in small.columns])
 
 
-#: Groups up to this many rows may be handled by one task (Spark's exact
-#: ``percentile`` or an ordinary window); larger ones are always distributed.
-#: The session setting ``spark.patronage.maxSingleTaskRows`` overrides it
-#: (0 always takes the distributed route).
-MAX_SINGLE_TASK_ROWS = 1_000_000
-SINGLE_TASK_CONF = "spark.patronage.maxSingleTaskRows"
-
-
-def single_task_limit(df: DataFrame, explicit: int | None = None) -> int:
-    if explicit is not None:
-        return explicit
-    return int(df.sparkSession.conf.get(SINGLE_TASK_CONF, str(MAX_SINGLE_TASK_ROWS)))
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the largest ``by`` group (one light aggregate, a scalar result)."""
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
-                    margin: float = DEFAULT_MARGIN,
-                    max_single_task_rows: int | None = None) -> DataFrame:
+                    margin: float = DEFAULT_MARGIN) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     The q-quantile of n ascending values x_0..x_{n-1} is
@@ -80,9 +58,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     ignored. Returns one row per non-empty group with the ``by`` columns,
     ``n`` and ``quantiles`` (an array aligned with ``probs``).
 
-    Work: when every group has at most ``max_single_task_rows`` rows (checked
-    with one count per group), Spark's exact ``percentile`` does it in one
-    aggregate. Otherwise one sketch aggregate, one conditional-count
+    Work: one sketch aggregate, one conditional-count
     aggregate and one small ranking over about ``2 * margin * n`` distinct
     values per quantile (all values when n is below
     ``4 / (margin - 1/accuracy)``, a few thousand).
@@ -97,9 +73,6 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     base = df.select(*by, v.cast("double").alias("_v"))
     base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     keys = by
-    limit = single_task_limit(df, max_single_task_rows)
-    if limit > 0 and largest_group(base, keys) <= limit:
-        return _percentile_per_group(base, probs, keys)
 
     inner = [(j, p) for j, p in enumerate(probs) if 0.0 < p < 1.0]
     sketch_ps: list[float] = []
@@ -134,25 +107,6 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     return stats.select(*keys, F.col("_n").alias("n"), F.array(*items).alias("quantiles"))
 
 
-def _percentile_per_group(base: DataFrame, probs: list[float], keys: list[str]) -> DataFrame:
-    """Exact quantiles with Spark's ``percentile`` (one task per group)."""
-    inner = [p for p in probs if 0.0 < p < 1.0]
-    aggs = [F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
-    if inner:
-        aggs.append(F.percentile("_v", F.array(*[F.lit(p) for p in inner])).alias("_p"))
-    stats = base.groupBy(*keys).agg(*aggs)
-    items, idx = [], 0
-    for p in probs:
-        if p == 0.0:
-            items.append(F.col("_min"))
-        elif p == 1.0:
-            items.append(F.col("_max"))
-        else:
-            items.append(F.col("_p")[idx])
-            idx += 1
-    return stats.select(*keys, "n", F.array(*items).alias("quantiles"))
-
-
 def _pick_ranks(base: DataFrame, windows: DataFrame, keys: list[str],
                 inner: list[tuple[int, float]]) -> DataFrame:
     """Exact order statistics for each bracketed quantile."""
@@ -242,23 +196,15 @@ def approx_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 def prefix_sums(df: DataFrame, order: Sequence[str], sums: Sequence[str],
                 by: Sequence[str] = (), num_partitions: int | None = None,
-                checkpoint: bool = True,
-                max_single_task_rows: int | None = None) -> DataFrame:
+                checkpoint: bool = True) -> DataFrame:
     """Running (inclusive) sums of ``sums`` in ``order`` within each ``by`` group.
 
     Adds ``cum_<name>`` for every summed column. ``by`` must have few
     distinct values (features, sides): the offset table has one row per
     partition and group. Put a unique key last in ``order`` so that ties,
-    however many, are spread over several range partitions. Groups of at
-    most ``max_single_task_rows`` rows use an ordinary per-group window.
+    however many, are spread over several range partitions.
     """
     by, order, sums = list(by), list(order), list(sums)
-    limit = single_task_limit(df, max_single_task_rows)
-    if limit > 0 and largest_group(df, by) <= limit:
-        # Small groups (size checked): an ordinary window, one task per group.
-        w = (Window.partitionBy(*by).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.select(*df.columns, *[F.sum(s).over(w).alias(f"cum_{s}") for s in sums])
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = (df.repartitionByRange(parts, *by, *order)

@@ -230,16 +230,19 @@ def drift_scenario_shock(spark: SparkSession, data_dir: str, intensity: float =
     return ops.shock_scenario(current_feature_store(spark, data_dir), intensity, seed)
 
 
-def drift_scenario_gradual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current feature store under what-if gradual drift."""
-    return ops.gradual_scenario(current_feature_store(spark, data_dir))
+def drift_scenario_gradual(spark: SparkSession, data_dir: str, monetary: float = 1.01,
+                           total_revenue: float = 1.02, category_diversity: float = 0.95,
+                           churn_share: float = 0.05, seed: int = 42) -> DataFrame:
+    """The current feature store under what-if gradual drift, one factor per column."""
+    return ops.gradual_scenario(current_feature_store(spark, data_dir), monetary, total_revenue,
+                                category_diversity, churn_share, seed)
 
 
 def baseline_snapshot_job(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Freeze the feature store as the drift baseline unless one exists (or on refresh)."""
     layout = layout_for(spark, data_dir)
-    return save_baseline(current_feature_store(spark, data_dir), layout.output(BASELINE),
-                         layout.output(BASELINE_BACKUP), refresh=refresh)
+    return save_baseline(current_feature_store(spark, data_dir), layout.kept(BASELINE),
+                         layout.kept(BASELINE_BACKUP), refresh=refresh)
 
 
 def _prediction_drift(spark: SparkSession, data_dir: str, baseline: DataFrame) -> DataFrame:
@@ -277,7 +280,7 @@ def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False,
     model's holdout metrics (null when nothing was trained).
     """
     layout = layout_for(spark, data_dir)
-    frozen = layout.output(BASELINE)
+    frozen = layout.kept(BASELINE)
     baseline = (read_table(spark, frozen) if table_exists(spark, frozen)
                 else read_feature_snapshot(spark, layout.table("feature_snapshot")))
     decision = ops.retrain_decision(
@@ -287,7 +290,7 @@ def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False,
     if retrain:
         registered = train_and_register(spark, data_dir, params)
         save_baseline(current_feature_store(spark, data_dir), frozen,
-                      layout.output(BASELINE_BACKUP), refresh=True)
+                      layout.kept(BASELINE_BACKUP), refresh=True)
         return registered.select(
             F.lit(True).alias("retrained"), F.col("path").alias("model_path"),
             F.lit(reason).alias("reason"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from patronage.session import workspace_for
+from patronage.session import input_version, workspace_for
 from patronage.sources.tables import table_path
 
 
@@ -16,14 +16,21 @@ class Layout:
 
     data_dir: str
     work_dir: str
+    version: str
 
     def table(self, name: str) -> str:
         return table_path(self.data_dir, name)
 
     def output(self, name: str) -> str:
+        """A table computed from the inputs as they are now."""
+        return f"{self.work_dir}/tables-{self.version}/{name}"
+
+    def kept(self, name: str) -> str:
+        """What outlives a change of the inputs: models, baselines and stream progress."""
         return f"{self.work_dir}/{name}"
 
 
 def layout_for(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Layout:
     """Layout of ``data_dir``; outputs go to ``work_dir`` or the shared workspace."""
-    return Layout(data_dir.rstrip("/"), (work_dir or workspace_for(spark, data_dir)).rstrip("/"))
+    return Layout(data_dir.rstrip("/"), (work_dir or workspace_for(spark, data_dir)).rstrip("/"),
+                  input_version(spark, data_dir))

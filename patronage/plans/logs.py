@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import logs as ops
@@ -134,9 +137,12 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+def _stream_paths(spark: SparkSession, data_dir: str, name: str, *filters: str) -> tuple[str, str]:
+    """Output and checkpoint of a stream; each filter has its own, so none resumes another's."""
     layout = layout_for(spark, data_dir)
-    base = layout.output(f"{STREAMS}/{name}")
+    if filters:
+        name += "-" + hashlib.sha1(json.dumps(filters).encode("utf-8")).hexdigest()[:12]
+    base = layout.kept(f"{STREAMS}/{name}")
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -146,7 +152,7 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
 
     Runs the stream over everything available and returns the delivered lines.
     """
-    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_filter")
+    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_filter", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_filter_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
@@ -156,7 +162,7 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
 def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
                    level: str = "ALL") -> DataFrame:
     """Per-minute record counts by level, kept up to date from the log stream."""
-    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_job")
+    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_job", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_counts_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()

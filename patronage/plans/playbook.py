@@ -203,9 +203,10 @@ def unified(spark: SparkSession, data_dir: str,
                                  current_feature_store(spark, data_dir), scores)
 
 
-def unified_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per scored buyer: segments, features, status and the v3 score."""
-    return unified(spark, data_dir)
+def unified_customers(spark: SparkSession, data_dir: str,
+                      model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
+    """One row per scored buyer: segments, features, status and the score of one model version."""
+    return unified(spark, data_dir, model_version)
 
 
 def _tiered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +249,12 @@ def retention_playbook(spark: SparkSession, data_dir: str, ordered: bool = True,
     return ops.retention_playbook(unified(spark, data_dir, model_version), ordered=ordered)
 
 
-def retention_playbook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_playbook_job(spark: SparkSession, data_dir: str,
+                           model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """The costed retention playbook, written as a table, highest CLV first."""
     layout = layout_for(spark, data_dir)
-    written = write_and_reload(retention_playbook(spark, data_dir, ordered=False),
-                               layout.output(PLAYBOOK))
+    playbook = retention_playbook(spark, data_dir, ordered=False, model_version=model_version)
+    written = write_and_reload(playbook, layout.output(PLAYBOOK))
     return written.orderBy(F.desc("predicted_clv"), F.asc("customer_id"))
 
 
@@ -323,9 +325,10 @@ def sample_by_hash(df: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFr
     return df.orderBy(key_hash("customer_id", seed), F.asc("customer_id")).limit(size)
 
 
-def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded, reproducible sample of at most 2000 residual rows."""
-    return sample_by_hash(clv_residuals(spark, data_dir), DEFAULT_SAMPLE_SIZE)
+def evaluation_sample(spark: SparkSession, data_dir: str, size: int = DEFAULT_SAMPLE_SIZE,
+                      seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded, reproducible sample of at most ``size`` residual rows."""
+    return sample_by_hash(clv_residuals(spark, data_dir), size, seed)
 
 
 def calibration(residuals: DataFrame) -> DataFrame:

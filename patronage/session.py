@@ -82,16 +82,13 @@ def workspace_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and models.
 
     ``spark.patronage.workspace.dir`` wins when set; otherwise a sub-folder
-    of the shared checkpoint folder, one per version of this code.
+    of the shared checkpoint folder.
     """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    # Keyed by the library's code: sessions running the same code share
-    # their tables and models, while tables written by other code versions
-    # are never mistaken for current output.
-    return f"{root}/patronage/{code_version()}"
+    return f"{root}/patronage"
 
 
 _CODE_VERSION: str | None = None
@@ -120,3 +117,22 @@ def workspace_for(spark: SparkSession, data_dir: str) -> str:
     key = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(norm) or "data"
     return f"{workspace_root(spark)}/{name}-{key}"
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A short hash of the input tables' names, sizes and modification times, and of this code.
+
+    Tables derived from these inputs are kept under it, so that changed
+    inputs or changed code never meet tables made from the old ones.
+    """
+    digest = hashlib.sha1(code_version().encode("utf-8"))
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        tables = {t.getPath().getName(): t for t in files.listStatus(folder)}
+        for name, table in sorted(tables.items()):
+            held = files.getContentSummary(table.getPath())
+            digest.update(f"{name} {table.getModificationTime()} {held.getLength()} "
+                          f"{held.getFileCount()}\n".encode())
+    return digest.hexdigest()[:12]

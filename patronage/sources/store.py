@@ -1,9 +1,9 @@
 """Sinks: derived tables, CSV exports and the drift baseline.
 
-Every writer takes its destination as an argument. Writes replace the
-previous table atomically from the reader's point of view (Spark's
-overwrite of a Parquet folder), and readers of derived tables fail loudly
-when the table was never written.
+Every writer takes its destination as an argument. An overwrite removes the
+old files before the new ones are complete; a finished table is marked by
+Spark's _SUCCESS file, and a table without it counts as absent. Readers of
+derived tables fail loudly when the table was never written.
 """
 
 from __future__ import annotations
@@ -39,11 +39,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_table(spark, path)
-        return True
-    except TableMissingError:
-        return False
+    """Whether a table was written completely; an interrupted write leaves none."""
+    sc = spark.sparkContext
+    done = sc._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(sc._jsc.hadoopConfiguration()).exists(done)
 
 
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:

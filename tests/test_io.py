@@ -45,8 +45,7 @@ def test_cleaned_table_is_preferred_and_equal(spark, sf001, fresh_workspace):
     written = feature_jobs.ingest_purchases(spark, sf001)
     assert written.count() == spark.read.parquet(os.path.join(sf001, "purchases.parquet")).count()
     preferred = feature_jobs.load_purchases(spark, sf001)
-    plan = preferred._jdf.queryExecution().toString()
-    assert "purchases_clean" in plan
+    assert all("purchases_clean" in path for path in preferred.inputFiles())
     assert not compare_frames(preferred.toPandas(), fallback, None)
 
 

@@ -71,3 +71,68 @@ def test_jobs_accept_empty_tables(spark, tmp_path, fresh_workspace):
         assert job(spark, folder).count() in (0, 1), job.__name__
     # the report table lists every figure, each null or zero
     assert kpis.reports_job(spark, folder).where("value <> 0").count() == 0
+
+
+def _copy(spark, source: str, target: str, tables: dict) -> str:
+    for name, change in tables.items():
+        change(spark.read.parquet(f"{source}/{name}.parquet")).write.mode("overwrite").parquet(
+            f"{target}/{name}.parquet")
+    return target
+
+
+def test_changed_inputs_are_never_answered_from_old_tables(spark, sf001, tmp_path, fresh_workspace):
+    from patronage.plans import rfm
+
+    folder, all_rows = str(tmp_path / "in"), lambda df: df
+    _copy(spark, sf001, folder, {"purchases": all_rows})
+    total = lambda: sum(r[1] for r in rfm.segment_counts(spark, folder).collect())
+    before = total()
+    _copy(spark, sf001, folder, {"purchases": lambda df: df.where("customer_id % 2 = 0")})
+    customers = spark.read.parquet(f"{folder}/purchases.parquet").select("customer_id").distinct().count()
+    assert total() == customers < before
+
+
+def test_an_interrupted_write_counts_as_absent(spark, sf001, fresh_workspace):
+    import os
+
+    from patronage.plans import rfm
+
+    path = layout_for(spark, sf001).output(rfm.SEGMENTS)
+    os.makedirs(f"{path}/_temporary")
+    assert rfm.segment_counts(spark, sf001).count() > 0
+
+
+def test_streams_with_other_filters_do_not_share_results(spark, sf001, fresh_workspace):
+    from patronage.plans import logs
+
+    for level in ("ERROR", "ALL", "ERROR"):
+        streamed = logs.log_stream_filter(spark, sf001, level=level)
+        batch = logs.filter_logs(spark, sf001, level=level)
+        assert sorted(streamed.select("host", "file", "line_no").collect()) == sorted(
+            batch.select("host", "file", "line_no").collect())
+
+
+def test_large_amounts_count_in_full_and_impossible_ones_are_errors(spark):
+    from pyspark.errors import ArithmeticException, NumberFormatException
+
+    from patronage.functions import parse_amount
+
+    read = lambda text: spark.createDataFrame([(text,)], "a string").select(
+        parse_amount("a").cast("double")).first()[0]
+    assert read(" 1500000000000.00 ") == 1.5e12
+    assert read("1e3") == 0.0
+    with pytest.raises((ArithmeticException, NumberFormatException)):
+        read("9" * 30)
+
+
+def test_parameters_of_split_sample_and_drift(spark, sf001, fresh_workspace):
+    from patronage.plans import playbook
+
+    split = {r["split"]: r["count"] for r in model.train_test_split(
+        spark, sf001, seed=7, test_share=0.5).groupBy("split").count().collect()}
+    assert 0.4 < split["test"] / sum(split.values()) < 0.6
+    assert playbook.evaluation_sample(spark, sf001, size=5, seed=3).count() == 5
+    same = drift.drift_scenario_gradual(spark, sf001, monetary=2.0, churn_share=0.0)
+    base = drift.drift_scenario_gradual(spark, sf001, monetary=1.0, churn_share=0.0)
+    total = lambda df: df.selectExpr("sum(monetary)").first()[0]
+    assert total(same) == pytest.approx(2 * total(base))

@@ -109,24 +109,3 @@ def test_wide_cohort_matrix(spark, sf001):
     expected = duckdb_frame(sf001, cohorts.cohort_retention_wide_sql(top))
     assert not compare_frames(wide, expected, ["cohort_month"])
     assert (wide["m0"] == 1.0).all()
-
-
-#: Jobs built on exact quantiles or prefix sums, rerun through the
-#: distributed route that large inputs take.
-DISTRIBUTED = {"future_value_label", "build_feature_store", "point_in_time_features",
-               "rfm_scores", "rfm_rank_scores", "rfm_segmentation_job", "value_tier",
-               "retention_playbook_job", "clv_summary", "psi_own_bins", "psi_baseline_bins",
-               "ks_two_sample", "drift_monitoring_job"}
-
-
-@pytest.mark.parametrize("name,job,sql,keys", [c for c in CASES if c[0] in DISTRIBUTED],
-                         ids=[c[0] for c in CASES if c[0] in DISTRIBUTED])
-def test_distributed_route_matches_duckdb(spark, sf001, fresh_workspace, name, job, sql, keys):
-    from patronage.operators.ordered import SINGLE_TASK_CONF
-    spark.conf.set(SINGLE_TASK_CONF, "0")
-    try:
-        actual = job(spark, sf001).toPandas()
-    finally:
-        spark.conf.unset(SINGLE_TASK_CONF)
-    problems = compare_frames(actual, duckdb_frame(sf001, sql), keys)
-    assert not problems, "\n".join(problems)

@@ -17,12 +17,12 @@ values = st.lists(st.one_of(st.integers(-5, 5).map(float),
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(groups=st.lists(values, min_size=1, max_size=3), limit=st.sampled_from([0, 10**6]))
-def test_exact_quantiles_match_numpy(spark, groups, limit):
+@given(groups=st.lists(values, min_size=1, max_size=3))
+def test_exact_quantiles_match_numpy(spark, groups):
     rows = [(g, v) for g, vs in enumerate(groups) for v in vs]
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: r.quantiles for r in
-           exact_quantiles(df, "v", PROBS, by=["g"], max_single_task_rows=limit).collect()}
+           exact_quantiles(df, "v", PROBS, by=["g"]).collect()}
     for g, vs in enumerate(groups):
         np.testing.assert_allclose(got[g], np.quantile(np.array(vs), PROBS), rtol=1e-12, atol=1e-9)
 
@@ -32,17 +32,16 @@ def test_exact_quantiles_on_a_large_tied_column(spark):
     n = 30_000
     df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit(7.0))
                                .otherwise((F.col("id") * 7919) % 10007).cast("double").alias("v"))
-    got = exact_quantiles(df, "v", PROBS, max_single_task_rows=0).first().quantiles
+    got = exact_quantiles(df, "v", PROBS).first().quantiles
     want = np.quantile(np.array([r.v for r in df.collect()]), PROBS)
     np.testing.assert_allclose(got, want, rtol=1e-12)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(vs=st.lists(st.integers(0, 20), min_size=1, max_size=80), limit=st.sampled_from([0, 10**6]))
-def test_prefix_sums_are_running_totals(spark, vs, limit):
+@given(vs=st.lists(st.integers(0, 20), min_size=1, max_size=80))
+def test_prefix_sums_are_running_totals(spark, vs):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vs)], "id long, v long")
-    out = prefix_sums(df, order=["v", "id"], sums=["v"], num_partitions=3,
-                      max_single_task_rows=limit)
+    out = prefix_sums(df, order=["v", "id"], sums=["v"], num_partitions=3)
     got = [r.cum_v for r in out.orderBy("v", "id").collect()]
     order = sorted(range(len(vs)), key=lambda i: (vs[i], i))
     assert got == list(np.cumsum([vs[i] for i in order]))
