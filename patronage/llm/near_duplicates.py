@@ -235,7 +235,9 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
               .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
                       F.least("x.n", "y.n").alias("n")).distinct())
     more = settled(confirmed(settled(plausible(second, single, similarity)), documents, percent))
-    component = connected_components(links.unionByName(more))
+    # The components found so far stand for their links, which leaves little to join up.
+    found = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    component = connected_components(found.unionByName(more))
 
     named = (copies.join(component, F.col("first") == F.col("node"), "left")
              .select("doc", F.coalesce("component", "first").alias("component_id")))
