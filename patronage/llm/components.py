@@ -17,8 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     keep components whole, and the links shrink to stars around the smallest
     nodes in a number of steps that grows with the logarithm of the size.
     """
+    size = links.count()
     links = settled(links.filter(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), size)
+    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -28,11 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = large.join(least, "a")
         small = settled(joined.filter(F.col("b") != F.col("m")).select(
             F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        before, after = (x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-                         for x in (links, small))
+            .unionByName(least.select("a", F.col("m").alias("b"))).distinct(), 2 * size)
+        after = small.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         links = small
         if before == after:
             break
+        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

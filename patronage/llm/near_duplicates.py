@@ -192,18 +192,20 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
     ship_package(documents.sparkSession)
     documents = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = settled(sketch(documents))
+    # No table of keys or first links is longer than all texts' bands together.
+    most = BANDS * sketches.count()
     marks = ["mark1", "mark2", "n_shingles"]
     filled = sketches.filter((F.col("n_shingles") > 0) & F.col("doc").isNotNull())
     equal = filled.groupBy(*marks).agg(F.min("doc").alias("first"))
-    copies = settled(filled.select("doc", *marks).join(equal, marks).select("doc", "first").distinct())
+    copies = settled(filled.select("doc", *marks).join(equal, marks).select("doc", "first").distinct(), most)
     single = settled(filled.join(equal.select(F.col("first").alias("doc")), "doc", "left_semi")
-                     .select("doc", F.col("n_shingles").alias("n"), "registers", "bands"))
+                     .select("doc", F.col("n_shingles").alias("n"), "registers", "bands"), most)
 
     # Buckets with several members, each member beside the bucket's smallest.
     keyed = single.select("doc", "n", F.explode("bands").alias("key"))
     heads = (keyed.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("head"), F.max("doc").alias("last"))
              .filter(F.col("last") > F.col("head.doc")).select("key", "head"))
-    buckets = settled(keyed.join(heads, "key"))
+    buckets = settled(keyed.join(heads, "key"), most)
     similar_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     similarity = percent / 100
 
@@ -211,7 +213,7 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
              .filter(similar_size(F.col("n"), F.col("head.n")))
              .select(F.col("head.doc").alias("a"), F.col("doc").alias("b"),
                      F.least("n", "head.n").alias("n")).distinct())
-    links = settled(confirmed(settled(plausible(first, single, similarity)), documents, percent))
+    links = settled(confirmed(settled(plausible(first, single, similarity), most), documents, percent), most)
     component = connected_components(links)
 
     # What the first comparison left apart inside a bucket is compared pair by pair.
@@ -219,11 +221,11 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
               .select("key", "doc", "n", "head", F.coalesce("component", "doc").alias("own")))
     apart = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
              .filter(F.col("low") < F.col("high")).select("key"))
-    rest = settled(placed.join(apart, "key", "left_semi"))
+    rest = settled(placed.join(apart, "key", "left_semi"), most)
     members = documents.select("doc", "text").join(rest.select("doc").distinct(), "doc", "left_semi")
     rest = settled(rest.join(lone_shingles(members), "doc", "left").select(
         "key", "doc", "n", "own", F.coalesce("alone", F.lit(0)).alias("alone"),
-        (F.col("doc") == F.col("head.doc")).alias("is_head")))
+        (F.col("doc") == F.col("head.doc")).alias("is_head")), most)
     x, y = rest.alias("x"), rest.alias("y")
     # What two sets share is at most what each shares with anyone; what they hold
     # together is at least one of them and what the other has alone.
@@ -234,7 +236,8 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
                      & (100 * shared >= percent * together))
               .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
                       F.least("x.n", "y.n").alias("n")).distinct())
-    more = settled(confirmed(settled(plausible(second, single, similarity)), documents, percent))
+    second = settled(plausible(second, single, similarity), most)
+    more = settled(confirmed(second, documents, percent), most)
     # The components found so far stand for their links, which leaves little to join up.
     found = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
     component = connected_components(found.unionByName(more))

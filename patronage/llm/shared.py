@@ -53,13 +53,24 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(spark.sparkContext.applicationId)
 
 
-def settled(df: DataFrame) -> DataFrame:
+#: Rows of a narrow intermediate table that one task writes without strain.
+ROWS_PER_FILE = 1_000_000
+
+
+def settled(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
     Later steps read the files, so a lost executor costs no recomputation of
     what came before, and a table that is used twice is computed once.
+
+    ``rows`` tells about how many rows ``df`` has at most. The table then gets
+    no more files than keep every core busy, or than hold a million rows each,
+    whichever is more: creating a file costs more than writing a few rows.
     """
     path = scratch_path(df.sparkSession)
+    if rows is not None:
+        busy = 4 * df.sparkSession.sparkContext.defaultParallelism
+        df = df.coalesce(max(busy, -(-rows // ROWS_PER_FILE)))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
