@@ -152,3 +152,18 @@ def cart_funnel(cart_events: DataFrame) -> DataFrame:
                     F.try_divide(F.col("converted").cast("double"), F.col("known_outcome"))
                     .alias("conversion_rate"),
                     F.coalesce("abandoned_value", F.lit(0.0)).alias("abandoned_value")))
+
+
+def cart_abandonment(cart_events: DataFrame) -> DataFrame:
+    """Share of cart events that did not become an order, per category and channel.
+
+    Category and channel are taken as spelled, null as ``Unknown``; copies and
+    shoppers who never bought count too. The rate is over events whose outcome
+    is known, and null where none is.
+    """
+    return (cart_events
+            .groupBy(F.coalesce("category", F.lit("Unknown")).alias("category"),
+                     F.coalesce("channel", F.lit("Unknown")).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count("converted").alias("known"),
+                 F.count_if(F.col("converted") != 1).alias("abandoned"))
+            .withColumn("abandonment_rate", F.try_divide(F.col("abandoned").cast("double"), F.col("known"))))

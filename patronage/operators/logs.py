@@ -105,3 +105,45 @@ def severity(value: Column) -> Column:
 
 def line_severity(lines: DataFrame) -> DataFrame:
     return lines.select("host", "file", "line_no", severity(F.col("value")).alias("severity"))
+
+
+def _errors(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("level").isin("ERROR", "CRITICAL"))
+
+
+def error_spikes(records: DataFrame, window: int = 60, factor: float = 3, min_errors: int = 2) -> DataFrame:
+    """Minutes with more errors than ``factor`` times the mean of the minutes before.
+
+    The baseline is the number of ERROR and CRITICAL records in the ``window``
+    minutes before a minute, divided by ``window``. Minutes with fewer than
+    ``min_errors`` errors are no spikes, and the first ``window`` minutes of
+    the log have no full baseline, so they give no row.
+    """
+    dated = records.filter(F.col("timestamp").isNotNull())
+    errors = (_errors(dated).groupBy(minute_start(F.col("timestamp")).alias("minute"))
+              .agg(F.count(F.lit(1)).alias("errors")))
+    # Each minute adds its errors to the baselines of the minutes after it.
+    before = (errors.select("minute", "errors", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("later"))
+              .groupBy((F.col("minute") + F.make_dt_interval(mins=F.col("later"))).alias("minute"))
+              .agg(F.sum("errors").alias("earlier")))
+    start = dated.select(minute_start(F.min("timestamp")) + F.make_dt_interval(mins=F.lit(window))).scalar()
+    earlier = F.coalesce("earlier", F.lit(0))
+    return (errors.join(before, "minute", "left")
+            .filter((F.col("errors") >= min_errors) & (F.col("errors") * window > earlier * factor)
+                    & (F.col("minute") >= start))
+            .select("minute", "errors", (earlier / F.lit(float(window))).alias("baseline")))
+
+
+def error_patterns(records: DataFrame) -> DataFrame:
+    """Error messages that differ only in numbers, with their count, hosts and times.
+
+    Every run of digits in a message becomes one ``#``. Records without a
+    valid time count, but do not affect first_seen and last_seen.
+    """
+    return (_errors(records)
+            .groupBy("level", "logger", F.regexp_replace("msg", "[0-9]+", "#").alias("pattern"), "host")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen"))
+            .groupBy("level", "logger", "pattern")
+            .agg(F.sum("lines").alias("lines"), F.count("host").alias("hosts"),
+                 F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))

@@ -130,6 +130,15 @@ SELECT o.customers, o.transactions, o.revenue, o.avg_order_value,
 FROM o, c, u
 """
 
+#: Share of known cart outcomes that are no order.
+CART_ABANDONMENT_SQL = """
+SELECT coalesce(category, 'Unknown') AS category, coalesce(channel, 'Unknown') AS channel,
+       count(*) AS events, count(converted) AS known,
+       count(*) FILTER (WHERE converted <> 1) AS abandoned,
+       count(*) FILTER (WHERE converted <> 1) / nullif(count(converted), 0) AS abandonment_rate
+FROM cart_events GROUP BY 1, 2
+"""
+
 #: Cart events, conversions and abandoned value per category and channel.
 CART_FUNNEL_SQL = """
 SELECT coalesce(category, 'Unknown') AS category, coalesce(channel, 'Unknown') AS channel,
@@ -215,6 +224,12 @@ def cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cart_funnel(carts)
 
 
+def cart_abandonment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cart events that did not become an order, per category and channel."""
+    carts = read_cart_events(spark, layout_for(spark, data_dir).table("cart_events"))
+    return ops.cart_abandonment(carts)
+
+
 def persona_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, subscriber share and churn rate per persona."""
     return ops.persona_summary(current_feature_store(spark, data_dir))

@@ -51,6 +51,25 @@ SELECT date_trunc('minute', timestamp) AS minute, level, count(*) AS lines
 FROM ({LOG_INGEST_SQL}) WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
 
+#: Minutes with at least two errors and over three times the mean of the hour before.
+LOG_ERROR_SPIKES_SQL = f"""
+WITH records AS (SELECT * FROM ({LOG_INGEST_SQL}) WHERE timestamp IS NOT NULL),
+errors AS (SELECT date_trunc('minute', timestamp) AS minute, count(*) AS errors
+           FROM records WHERE level IN ('ERROR', 'CRITICAL') GROUP BY 1)
+SELECT minute, errors, earlier / 60 AS baseline
+FROM (SELECT *, coalesce(sum(errors) OVER (ORDER BY minute RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING
+                                           AND INTERVAL 1 MINUTE PRECEDING), 0) AS earlier FROM errors)
+WHERE errors >= 2 AND errors * 60 > 3 * earlier
+  AND minute >= (SELECT date_trunc('minute', min(timestamp)) FROM records) + INTERVAL 60 MINUTE
+"""
+
+#: Error messages with their numbers masked.
+LOG_ERROR_PATTERNS_SQL = f"""
+SELECT level, logger, regexp_replace(msg, '[0-9]+', '#', 'g') AS pattern, count(*) AS lines,
+       count(DISTINCT host) AS hosts, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ({LOG_INGEST_SQL}) WHERE level IN ('ERROR', 'CRITICAL') GROUP BY 1, 2, 3
+"""
+
 #: Raw lines of live files containing ERROR in any case.
 FILTER_LOGS_SQL = """
 SELECT host, file, line_no, value FROM log_lines
@@ -109,6 +128,17 @@ def log_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.timeline(_records(spark, data_dir))
 
 
+def log_error_spikes(spark: SparkSession, data_dir: str, window: int = 60, factor: float = 3,
+                     min_errors: int = 2) -> DataFrame:
+    """Minutes in which errors surge over the mean of the minutes before."""
+    return ops.error_spikes(_records(spark, data_dir), window, factor, min_errors)
+
+
+def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring errors: messages that differ only in numbers, how often, where and since when."""
+    return ops.error_patterns(_records(spark, data_dir))
+
+
 def filter_logs(spark: SparkSession, data_dir: str, keyword: str = "",
                 level: str = "ERROR") -> DataFrame:
     """Raw lines of live files matching a keyword and a level, case-insensitively."""

@@ -280,3 +280,39 @@ def test_histogram_edges(spark):
     same = spark.createDataFrame([(5.0,), (5.0,)], "x double")
     rows = kpis.histogram(same, "x", 40).collect()
     assert [(r.bin, r.bin_lo, r.bin_hi, r.customers) for r in rows] == [(1, 5.0, 5.0, 2)]
+
+
+def log_records(spark, rows):
+    """rows of (timestamp, level, msg[, host]), log records made up for the test."""
+    return spark.createDataFrame(
+        [(r[3] if len(r) > 3 else "h1", "app.log", n, r[0], "shop", r[1], r[2]) for n, r in enumerate(rows)],
+        "host string, file string, line_no long, timestamp timestamp_ntz, logger string, level string, msg string")
+
+
+@pytest.mark.parametrize("errors, spikes", [(2, []), (3, [(D(2024, 5, 1, 11, 0), 3, 40 / 60)])])
+def test_error_spike_needs_more_than_three_times_the_hour_before(spark, errors, spikes):
+    rows = [(D(2024, 5, 1, 9, 59, 30), "INFO", "start")]
+    rows += [(D(2024, 5, 1, 10, 0 + n, 5), "ERROR", "x") for n in range(40)]
+    rows += [(D(2024, 5, 1, 11, 0, n), "CRITICAL", "x") for n in range(errors)]
+    rows += [(None, "ERROR", "no valid time")]
+    assert [tuple(r) for r in logs.error_spikes(log_records(spark, rows)).collect()] == spikes
+
+
+def test_error_spikes_skip_minutes_without_a_full_baseline(spark):
+    rows = [(D(2024, 5, 1, 10, 0), "INFO", "start")]
+    rows += [(D(2024, 5, 1, 10, 59), "ERROR", "x")] * 5
+    assert logs.error_spikes(log_records(spark, rows)).collect() == []
+
+
+def test_errors_that_differ_in_numbers_share_a_pattern(spark):
+    early, late = D(2024, 5, 1, 10), D(2024, 5, 2, 10)
+    found = logs.error_patterns(log_records(spark, [
+        (late, "ERROR", "timeout after 12.5s"), (early, "ERROR", "timeout after 3.25s", "h2"),
+        (None, "ERROR", "timeout after 0.1s"), (early, "INFO", "timeout after 1.1s")])).collect()
+    assert [tuple(r) for r in found] == [("ERROR", "shop", "timeout after #.#s", 3, 2, early, late)]
+
+
+def test_cart_abandonment_is_over_known_outcomes(spark):
+    carts = spark.createDataFrame([("A", None, 1), ("A", None, 0), ("A", None, 0), ("A", None, None)],
+                                  "category string, channel string, converted int")
+    assert [tuple(r) for r in kpis.cart_abandonment(carts).collect()] == [("A", "Unknown", 4, 3, 2, 2 / 3)]

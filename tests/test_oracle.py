@@ -49,6 +49,9 @@ CASES = [
     ("residual_histogram", kpis.residual_histogram, kpis.RESIDUAL_HISTOGRAM_SQL, ["bin"]),
     ("persona_summary", kpis.persona_summary, kpis.PERSONA_SUMMARY_SQL, ["persona"]),
     ("executive_summary", kpis.executive_summary, kpis.EXECUTIVE_SUMMARY_SQL, None),
+    ("cart_abandonment_rate", kpis.cart_abandonment_rate, kpis.CART_ABANDONMENT_SQL, ["category", "channel"]),
+    ("log_error_spikes", logs.log_error_spikes, logs.LOG_ERROR_SPIKES_SQL, ["minute"]),
+    ("log_error_patterns", logs.log_error_patterns, logs.LOG_ERROR_PATTERNS_SQL, ["level", "logger", "pattern"]),
     ("cart_funnel", kpis.cart_funnel, kpis.CART_FUNNEL_SQL, ["category", "channel"]),
     ("unified_customers", playbook.unified_customers, playbook.UNIFIED_CUSTOMERS_SQL, ["customer_id"]),
     ("value_tier", playbook.value_tier, playbook.VALUE_TIER_SQL, ["customer_id"]),
