@@ -33,6 +33,9 @@ HOST_RULES = (
 #: Item that stands for a bad label in a mined transaction. Tokens hold no
 #: blank, so no URL can contain it.
 BAD = "bad label"
+#: Bad labelled pages that a mined combination must rest on, however many pages
+#: are labelled. Fewer than this agree by chance too often.
+MIN_BAD = 10
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -68,22 +71,24 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(F.filter(suffixes, lambda x: x != "@"), segments))
 
 
-def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+def mine_block_rules(labelled: DataFrame, min_bad: int, min_confidence: float) -> DataFrame:
     """Token combinations that go with bad labels: tokens, key, confidence, support.
 
     ``labelled`` has columns tokens (array of distinct strings) and bad
-    (boolean). A combination is kept when at least ``min_support`` of the
-    labelled rows hold it together with a bad label and at least
-    ``min_confidence`` of the rows that hold it are bad. A combination that
-    contains another kept one blocks nothing more and is dropped.
+    (boolean). A combination is kept when at least ``min_bad`` labelled rows
+    hold it together with a bad label and at least ``min_confidence`` of the
+    rows that hold it are bad. A combination that contains another kept one
+    blocks nothing more and is dropped.
     """
     baskets = labelled.select(
         F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
         .alias("items")).filter(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=min_support,
+    # Half a row less, so that rounding the share back to a count gives min_bad.
+    share = (min_bad - 0.5) / max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, share),
                      minConfidence=min_confidence).fit(baskets)
     rules = (model.associationRules
-             .filter(F.array_contains("consequent", BAD))
+             .filter(F.array_contains("consequent", BAD) & (F.col("support") >= share))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
     frequency = model.freqItemsets.filter(F.size("items") == 1).select(
         F.col("items")[0].alias("token"), F.col("freq"))
@@ -100,7 +105,7 @@ def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: fl
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, *, id_column: str = "page_id",
-                url: str = "url", host_rules=HOST_RULES, min_support: float = 0.001,
+                url: str = "url", host_rules=HOST_RULES, min_bad: int = MIN_BAD,
                 min_confidence: float = 0.5) -> DataFrame:
     """Judge every row of ``pages`` by its URL.
 
@@ -126,7 +131,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, *, id_column: str = "page
 
     known = with_url_parts(labelled.select("url", "bad").dropna()).select(
         url_tokens(F.col("host"), F.col("path")).alias("tokens"), "bad")
-    mined = mine_block_rules(known, min_support, min_confidence)
+    mined = mine_block_rules(known, min_bad, min_confidence)
 
     # Verdicts depend on the URL's tokens alone, so each token set is matched once.
     sets = judged.filter(F.col("_rule").isNull()).select("tokens").distinct()

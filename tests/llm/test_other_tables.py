@@ -35,10 +35,23 @@ def test_mined_rules_block_combinations_and_spare_their_parts(spark):
     pages = [(1, "http://pills.org/shop/99"), (2, "http://pills.org/news/99"), (3, "http://books.org/shop/1")]
     got = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string"),
                                  spark.createDataFrame([*known, (None, True)], "url string, bad boolean"),
-                                 min_support=0.05, min_confidence=0.9).collect()
+                                 min_bad=6, min_confidence=0.9).collect()
     assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow", 3: "allow"}
 
 
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_evidence_for_a_mined_rule_is_the_same_at_every_size(spark, others):
+    # Made-up labels: one host has enough bad pages, the other one too few.
+    enough = url_filter.MIN_BAD
+    known = [(f"http://{host}/{i}", True) for host, n in (("pills.org", enough), ("books.edu", enough - 1))
+             for i in range(n)]
+    good = spark.range(others).selectExpr("concat('http://site', id % 50, '.info/', id) AS url", "false AS bad")
+    pages = [(1, "http://pills.org/99"), (2, "http://books.edu/99")]
+    got = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string"),
+                                 spark.createDataFrame(known, "url string, bad boolean").union(good)).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow"}
+
+
 @pytest.mark.parametrize("block", [16384, 40])
 def test_search_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", block)
