@@ -83,7 +83,10 @@ def test_order_of_strings_and_their_prefixes():
 
 
 @pytest.mark.parametrize("block_bytes", [4, 14, 1 << 20])
-def test_token_files_of_any_block_size(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_token_files_of_any_block_size(spark, tmp_path, monkeypatch, block_bytes, in_parts):
+    if not in_parts:
+        monkeypatch.setattr(token_files, "within_reach", lambda path: False)
     rng = random.Random(8)
     want = set()
     for name in range(3):
@@ -101,6 +104,19 @@ def test_token_files_of_any_block_size(spark, tmp_path, block_bytes):
     assert {(int(r.file[-5]), r.document, r.first_token, r.n_tokens, r.ended) for r in got} == want
 
 
+def test_a_token_file_may_be_longer_than_an_array(spark, tmp_path):
+    n_ids, ends = (1 << 29) + 5000, [10, (1 << 29) + 7]
+    # The file is mostly a hole, which takes no disk; its name needs escaping in a URI.
+    with open(tmp_path / "50% of a#b.bin", "wb") as file:
+        file.truncate(4 * n_ids)
+        for at in ends:
+            file.seek(4 * at)
+            file.write((9).to_bytes(4, "little"))
+    got = token_files.count_tokens(spark, str(tmp_path), 9, block_bytes=64 << 20).collect()
+    assert sorted((r.document, r.first_token, r.n_tokens, r.ended) for r in got) == [
+        (0, 0, 10, True), (1, 11, ends[1] - 11, True), (2, ends[1] + 1, n_ids - ends[1] - 1, False)]
+
+
 def test_a_cut_token_file_is_refused(spark, tmp_path):
     (tmp_path / "odd.bin").write_bytes(b"abc")
     with pytest.raises(PySparkException, match="ends inside a token id"):
