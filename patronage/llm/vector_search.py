@@ -81,13 +81,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     2^53 in any inner product). Vectors that are null or hold a null take no
     part; a vector shorter than another counts as filled up with zeros. A
     query never finds its own id. Ties go to the smaller vec_id. Repeated
-    candidate rows count once each.
+    candidate rows count once each. Repeated queries count as one; of different
+    vectors under one id, the smallest in array order is searched for.
     """
     ship_package(vectors.sparkSession)
     usable = lambda df: df.select("vec_id", "vector").filter(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
         & ~F.exists("vector", lambda x: x.isNull()))
-    vectors, queries = usable(vectors), usable(queries)
+    vectors = usable(vectors)
+    queries = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n_queries = queries.count()
     q_blocks = max(1, -(-n_queries // QUERY_BLOCK))
     c_blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))

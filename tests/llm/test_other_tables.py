@@ -69,6 +69,14 @@ def test_search_equals_brute_force(spark, monkeypatch, block):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+def test_a_repeated_query_is_searched_once(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(6)], "vec_id long, vector array<long>")
+    queries = spark.createDataFrame([(9, [1, 0]), (9, [1, 0]), (8, [1, 0]), (8, [-1, 0])], vectors.schema)
+    got = vector_search.top_k(vectors, queries, 3).collect()
+    assert sorted(tuple(r) for r in got) == [(8, 1, 0, 0), (8, 2, 1, -1), (8, 3, 2, -2),
+                                             (9, 1, 5, 5), (9, 2, 4, 4), (9, 3, 3, 3)]
+
+
 def test_order_of_strings_and_their_prefixes():
     rng = random.Random(3)
     for _ in range(60):
