@@ -19,8 +19,9 @@ from patronage.llm.near_duplicates import link_duplicates
 from patronage.llm.quality import score_quality
 from patronage.llm.shared import WORD, read, settled
 
-#: Domains, languages and sources of the corpus keep roughly their size; the
-#: crawl gives way a little to the curated sources.
+#: Target shares of domains and languages. Keeping documents comes first: the mix
+#: leaves out a tenth of the words and repeats nothing, so a corpus far from these
+#: shares moves only a little towards them.
 MIX = ({"crawl": 4.0, "curated": 6.0}, {"en": 7.0, "de": 1.0, "fr": 1.0, "es": 1.0}, {})
 
 
