@@ -30,8 +30,8 @@ from patronage.llm.shingles import mixed, shingle_sets, text_groups
 
 BUCKETS = 256
 MANTISSA = 10
-#: 36 bands of 7 registers: two sets of similarity 0.85 share no band once in a million times.
-BANDS, ROWS = 36, 7
+#: Most registers in a band, and how often a pair at the threshold may share no band.
+MOST_ROWS, MISSED = 7, 3e-6
 DONORS = np.random.default_rng(7).integers(0, BUCKETS, (48, BUCKETS))
 #: The estimate may fall short of the threshold by this many standard deviations.
 SLACK = 6.0
@@ -67,27 +67,43 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return np.where(table < 0, np.take_along_axis(original, near, axis=1), table).astype(np.uint16)
 
 
-def band_keys(table: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each, for pairs whose similarity is at least ``percent``.
+
+    Long bands make few candidates, short ones miss few pairs. These are the
+    longest that miss a pair at the threshold at most MISSED of the time: 36
+    bands of 7 at 85 percent, 42 of 6 at 80.
+    """
+    for rows in range(MOST_ROWS, 1, -1):
+        bands = BUCKETS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    return BUCKETS, 1
+
+
+def band_keys(table: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """A 64-bit key for each band of each row."""
-    parts = table[:, :BANDS * ROWS].astype(np.uint64).reshape(-1, BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
-    for at in range(ROWS):
+    parts = table[:, :bands * rows].astype(np.uint64).reshape(-1, bands, rows)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
+    for at in range(rows):
         keys = mixed(keys * np.uint64(0x100000001B3) + parts[:, :, at])
     return keys
 
 
-def sketch(documents: DataFrame) -> DataFrame:
+def sketch(documents: DataFrame, percent: int) -> DataFrame:
     """doc, n_shingles, two fingerprints of the set, registers and band keys of each text.
 
     Texts without a word have no registers and no bands.
     """
+    n_bands, n_rows = banding(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_groups(batch.column(1)):
                 sets = list(shingle_sets(data, offsets))
                 full = np.array([len(s) > 0 for s in sets])
                 table = registers([s for s in sets if len(s)])
-                keys = band_keys(table).ravel().view(np.int64)
+                keys = band_keys(table, n_bands, n_rows).ravel().view(np.int64)
                 rows = iter(table)
                 marks = [[int(mixed(s + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64))
                           for s in sets] for salt in (1, 2)]
@@ -98,7 +114,7 @@ def sketch(documents: DataFrame) -> DataFrame:
                     "mark2": pa.array(marks[1], pa.int64()),
                     "registers": pa.array([next(rows).tobytes() if x else None for x in full], pa.binary()),
                     "bands": pa.ListArray.from_arrays(
-                        pa.array(np.r_[0, np.cumsum(full * BANDS)], pa.int32()), pa.array(keys))})
+                        pa.array(np.r_[0, np.cumsum(full * n_bands)], pa.int32()), pa.array(keys))})
 
     return documents.mapInArrow(run, "doc long, n_shingles long, mark1 long, mark2 long, "
                                      "registers binary, bands array<long>")
@@ -188,12 +204,15 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
     Null texts and texts without a word have none and are linked with
     nothing. Rows that repeat an id count as one document and get the same
     component. A row without an id is linked with nothing and kept.
+
+    A pair right at the threshold is overlooked about three times in a million
+    at most, and more often only where ``percent`` is below 5.
     """
     ship_package(documents.sparkSession)
     documents = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text"))
-    sketches = settled(sketch(documents))
+    sketches = settled(sketch(documents, percent))
     # No table of keys or first links is longer than all texts' bands together.
-    most = BANDS * sketches.count()
+    most = banding(percent)[0] * sketches.count()
     marks = ["mark1", "mark2", "n_shingles"]
     filled = sketches.filter((F.col("n_shingles") > 0) & F.col("doc").isNotNull())
     equal = filled.groupBy(*marks).agg(F.min("doc").alias("first"))

@@ -69,6 +69,19 @@ def test_near_duplicates_match_all_pairs(documents, rows, nothing, percent):
     assert near_duplicates.link_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_pairs_at_the_threshold_are_found(spark, percent):
+    # Each pair shares exactly this part of its shingles: 400 of 800, or 640 of 800.
+    both, own = 8 * percent, (800 - 8 * percent) // 2
+    rows = []
+    for pair in range(150):
+        shared = " ".join(f"s{pair}x{i}" for i in range(both + 4))
+        for side in (0, 1):
+            rows.append((2 * pair + side, shared + "".join(f" o{pair}y{side}z{i}" for i in range(own))))
+    got = near_duplicates.link_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_rows_without_an_id_or_repeated_are_kept_apart_from_links(spark):
     text = "these six words are the same"
     rows = [(None, text), (4, text), (4, text), (9, text)]
