@@ -245,16 +245,20 @@ class CorpusTokenizer:
 
         return F.pandas_udf(encode, "binary")(text)
 
-    def decode(self, ids: str) -> Column:
-        """The text of a column that ``encode`` made; null gives an empty text."""
+    def round_trip(self, text: str) -> Column:
+        """``ids`` as ``encode`` gives them, and ``text`` decoded from them again.
+
+        One function does both, so each task holds a single vocabulary.
+        """
         shipped, lexicon = self.shipped, self.lexicon
 
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             encoder = _encoder(shipped.value, lexicon)
             for batch in batches:
-                yield batch.map(encoder.decode)
+                ids = batch.map(encoder.encode)
+                yield pd.DataFrame({"ids": ids, "text": ids.map(encoder.decode)})
 
-        return F.pandas_udf(decode, "string")(ids)
+        return F.pandas_udf(both, "ids binary, text string")(text)
 
 
 def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -274,8 +278,7 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents = read(spark, folder, "documents").select("doc_id", "text")
     tokenizer = CorpusTokenizer(spark, vocabulary).learn_words(documents)
-    return (documents.select("doc_id", tokenizer.encode("text").alias("ids"))
-            .withColumn("decoded", tokenizer.decode("ids"))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+    return (documents.select("doc_id", tokenizer.round_trip("text").alias("tokens"))
+            .select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("tokens.text").cast("binary"), 256).alias("decoded_sha256")))
