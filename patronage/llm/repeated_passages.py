@@ -286,8 +286,12 @@ def remove_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id",
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without repeated passages, as sizes and a digest."""
+    """What is left of every document without repeated passages: sizes, a digest and the text.
+
+    Where a passage ends inside a character, its remaining bytes show as U+FFFD in the text.
+    """
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
