@@ -1,7 +1,8 @@
-"""Connected components of a link table, by joins alone."""
+"""Connected components: of a link table by joins alone, of a block of links with NumPy."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def least_linked(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the smallest row that the links x-y connect it with."""
+    label = np.arange(n)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, x, label[y])
+        np.minimum.at(least, y, label[x])
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least

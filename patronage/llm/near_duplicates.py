@@ -10,9 +10,9 @@ rest are compared on their whole sets of shingles.
 Groups of copies stay cheap. Documents with equal sets are represented by one
 of them, and in a band's bucket everything is first compared with a single
 member. Members that this leaves in different components may still be linked
-with each other. Such pairs are few, because shingles that no other of these
-documents has bound a pair's similarity from above: a copy with many edits of
-its own is similar to nothing else in its group.
+with each other. They are compared in blocks: a task holds the full sets of
+two blocks, counts what all their texts have in common in one matrix product,
+and returns only the links that join them up.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.components import connected_components
+from patronage.llm.components import connected_components, least_linked
 from patronage.llm.shared import read, settled, ship_package
 from patronage.llm.shingles import mixed, shingle_sets, text_groups
 
@@ -37,6 +37,10 @@ DONORS = np.random.default_rng(7).integers(0, BUCKETS, (48, BUCKETS))
 SLACK = 6.0
 #: Documents compared with one set in one task.
 PER_TASK = 500
+#: Documents, and about how many shingles, in one block of a group that is compared with itself.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
+#: Shingles compared at once.
+COLUMNS = 4096
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -173,22 +177,80 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
             .mapInArrow(run, "a long, b long"))
 
 
-def lone_shingles(documents: DataFrame) -> DataFrame:
-    """doc and alone, the number of its shingles that no other of these documents has."""
+def common_shingles(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each row of ``first`` has in common with each row of ``second``."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, held = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
+    # Columns are numbered anew without the shingles of a single row, and taken in slices.
+    column, row = (np.cumsum(count > 1) - 1)[column[held]], row[held]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(first), len(second)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [at, at + COLUMNS])
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[row[low:high], column[low:high] - at] = 1
+        common += table[first] @ table[second].T
+    return common
+
+
+def links_between(cells: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that join up the similar texts in each pair of blocks of a group.
+
+    Every text of one block is compared with every text of the other inside a
+    task, on full sets. Only as many links leave it as join up the texts.
+    """
+    order = ["hub", "low", "high"]
+
+    def solve(rows: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
+        doc, second, sets = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [r[2] for r in rows]
+        apart = second.any()
+        first, other = (np.flatnonzero(~second), np.flatnonzero(second)) if apart else (np.arange(len(rows)),) * 2
+        common, size = common_shingles(sets, first, other), np.array([len(s) for s in sets])
+        union = size[first][:, None] + size[other] - common
+        x, y = np.nonzero(100 * common >= percent * union)
+        label = least_linked(len(rows), first[x], other[y])
+        found = label < np.arange(len(rows))
+        return pa.record_batch({"a": doc[label[found]], "b": doc[found]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, last = [], None
         for batch in batches:
+            keys = list(zip(*(batch.column(c).to_pylist() for c in order), strict=True))
+            doc, second = batch.column("doc").to_pylist(), batch.column("second").to_pylist()
             for at, data, offsets in text_groups(batch.column("text")):
-                sets = list(shingle_sets(data, offsets))
-                ends = np.cumsum([0, *map(len, sets)])
-                yield pa.record_batch({
-                    "doc": batch.column("doc").slice(at, len(sets)),
-                    "shingles": pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
+                for row, own in enumerate(shingle_sets(data, offsets), at):
+                    if keys[row] != last and rows:
+                        yield solve(rows)
+                        rows = []
+                    last = keys[row]
+                    rows.append((doc[row], second[row], own))
+        if rows:
+            yield solve(rows)
+
+    return (cells.repartition(*order).sortWithinPartitions(*order).select(*order, "second", "doc", "text")
+            .mapInArrow(run, "a long, b long"))
+
 
-    held = documents.mapInArrow(run, "doc long, shingles array<long>").select(
-        "doc", F.explode("shingles").alias("shingle"))
-    return (held.groupBy("shingle").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-            .filter(F.col("doc") == F.col("last")).groupBy("doc").agg(F.count("*").alias("alone")))
+def links_apart(buckets: DataFrame, component: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that the comparison with each bucket's smallest member has left out.
+
+    Buckets with the same smallest member form one group. A group needs a
+    second look only if its other members are still in different components.
+    """
+    groups = (buckets.filter(F.col("doc") > F.col("head.doc")).select(F.col("head.doc").alias("hub"), "doc", "n")
+              .distinct().join(component, F.col("doc") == F.col("node"), "left")
+              .select("hub", "doc", "n", F.coalesce("component", "doc").alias("own")))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    apart = (groups.groupBy("hub").agg(F.min("own").alias("low"), F.max("own").alias("high"), blocks.alias("blocks"))
+             .filter(F.col("low") < F.col("high")).select("hub", "blocks"))
+    placed = groups.join(apart, "hub").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    cells = placed.select("hub", "doc", "block", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        "hub", "doc", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).alias("second"))
+    return links_between(cells.join(texts, "doc"), percent)
 
 
 def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -226,37 +288,17 @@ def link_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
              .filter(F.col("last") > F.col("head.doc")).select("key", "head"))
     buckets = settled(keyed.join(heads, "key"), most)
     similar_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    similarity = percent / 100
 
     first = (buckets.filter(F.col("doc") > F.col("head.doc"))
              .filter(similar_size(F.col("n"), F.col("head.n")))
              .select(F.col("head.doc").alias("a"), F.col("doc").alias("b"),
                      F.least("n", "head.n").alias("n")).distinct())
-    links = settled(confirmed(settled(plausible(first, single, similarity), most), documents, percent), most)
+    # Only texts that share a bucket are read again, and they are fetched once.
+    texts = settled(documents.join(buckets.select("doc").distinct(), "doc", "left_semi"))
+    links = settled(confirmed(settled(plausible(first, single, percent / 100), most), texts, percent), most)
     component = connected_components(links)
 
-    # What the first comparison left apart inside a bucket is compared pair by pair.
-    placed = (buckets.join(component, F.col("doc") == F.col("node"), "left")
-              .select("key", "doc", "n", "head", F.coalesce("component", "doc").alias("own")))
-    apart = (placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-             .filter(F.col("low") < F.col("high")).select("key"))
-    rest = settled(placed.join(apart, "key", "left_semi"), most)
-    members = documents.select("doc", "text").join(rest.select("doc").distinct(), "doc", "left_semi")
-    rest = settled(rest.join(lone_shingles(members), "doc", "left").select(
-        "key", "doc", "n", "own", F.coalesce("alone", F.lit(0)).alias("alone"),
-        (F.col("doc") == F.col("head.doc")).alias("is_head")), most)
-    x, y = rest.alias("x"), rest.alias("y")
-    # What two sets share is at most what each shares with anyone; what they hold
-    # together is at least one of them and what the other has alone.
-    shared = F.least(F.col("x.n") - F.col("x.alone"), F.col("y.n") - F.col("y.alone"))
-    together = F.greatest(F.col("x.n") + F.col("y.alone"), F.col("y.n") + F.col("x.alone"))
-    second = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc") < F.col("y.doc"))
-                     & (F.col("x.own") != F.col("y.own")) & ~F.col("x.is_head")
-                     & (100 * shared >= percent * together))
-              .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
-                      F.least("x.n", "y.n").alias("n")).distinct())
-    second = settled(plausible(second, single, similarity), most)
-    more = settled(confirmed(second, documents, percent), most)
+    more = settled(links_apart(buckets, component, texts, percent), most)
     # The components found so far stand for their links, which leaves little to join up.
     found = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
     component = connected_components(found.unionByName(more))

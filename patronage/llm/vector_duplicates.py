@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.components import connected_components
+from patronage.llm.components import connected_components, least_linked
 from patronage.llm.shared import read, settled, ship_package
 from patronage.llm.shingles import mixed
 
@@ -140,15 +140,7 @@ def block_links(key: int, vectors: np.ndarray, keys: np.ndarray, weights: np.nda
     chosen = np.concatenate(new) if new else np.zeros(0, bool)
     x, y = x[chosen], y[chosen]
     links = np.bincount(x, weights[y], n) + np.bincount(y, weights[x], n)
-    label = np.arange(n)
-    while True:
-        least = label.copy()
-        np.minimum.at(least, x, label[y])
-        np.minimum.at(least, y, label[x])
-        least = least[least]
-        if (least == label).all():
-            return links.astype(np.int64), label
-        label = least
+    return links.astype(np.int64), least_linked(n, x, y)
 
 
 def compared(cells: DataFrame, cosine: float) -> DataFrame:
