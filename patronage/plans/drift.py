@@ -11,7 +11,7 @@ from patronage.operators.features import align_features
 from patronage.operators.ordered import materialize
 from patronage.plans.features import BUILD_FEATURE_STORE_SQL, current_feature_store
 from patronage.plans.layout import layout_for
-from patronage.plans.model import latest_model_path, require_model, train_and_register
+from patronage.plans.model import model_path, require_model, train_and_register
 from patronage.schemas import MODEL_FEATURES
 from patronage.sources import (
     export_csv,
@@ -246,7 +246,7 @@ def baseline_snapshot_job(spark: SparkSession, data_dir: str, refresh: bool = Fa
 
 
 def _prediction_drift(spark: SparkSession, data_dir: str, baseline: DataFrame) -> DataFrame:
-    if latest_model_path(spark, data_dir) is None:
+    if model_path(spark, data_dir) is None:
         return ops.unknown_prediction_drift(spark)
     model, _ = require_model(spark, data_dir)
     current = align_features(current_feature_store(spark, data_dir))
@@ -298,7 +298,7 @@ def drift_retrain_job(spark: SparkSession, data_dir: str, force: bool = False,
             F.lit(decision["ks_p_value"]).cast("double").alias("ks_p_value"),
             "mae", "rmse", "r2")
     return spark.createDataFrame(
-        [(False, latest_model_path(spark, data_dir), reason, decision["psi"],
+        [(False, model_path(spark, data_dir), reason, decision["psi"],
           decision["ks_p_value"], None, None, None)],
         "retrained boolean, model_path string, reason string, psi double, ks_p_value double, "
         "mae double, rmse double, r2 double")

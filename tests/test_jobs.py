@@ -39,7 +39,7 @@ def test_retrain_only_on_drift_or_request(spark, sf001, fresh_workspace):
     assert calm.model_path.endswith("v0001")
     forced = drift.drift_retrain_job(spark, sf001, force=True, params=small).first()
     assert forced.retrained and forced.reason == "forced" and forced.model_path.endswith("v0002")
-    assert model.latest_model_path(spark, sf001).endswith("v0002")
+    assert model.model_path(spark, sf001).endswith("v0002")
 
 
 def test_report_figures_match_the_queries(spark, sf001, fresh_workspace):
