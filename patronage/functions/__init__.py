@@ -4,6 +4,7 @@ from patronage.functions.columns import (
     MONEY,
     day_diff,
     key_hash,
+    lowered,
     minute_start,
     money_sum,
     month_start,
@@ -16,7 +17,7 @@ from patronage.functions.columns import (
 from patronage.functions.stats import ks_p_value, psi_term
 
 __all__ = [
-    "MONEY", "day_diff", "key_hash", "minute_start", "money_sum", "month_start",
+    "MONEY", "day_diff", "key_hash", "lowered", "minute_start", "money_sum", "month_start",
     "number_or_zero", "parse_amount", "round_half_even", "text_or", "trimmed",
     "ks_p_value", "psi_term",
 ]

@@ -29,6 +29,11 @@ def trimmed(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def lowered(c: Column | str) -> Column:
+    """Lower case letter by letter: a capital sigma is lowered alike wherever it stands in a word."""
+    return F.lower(F.replace(_col(c), F.lit("\u03a3"), F.lit("\u03c3")))
+
+
 def parse_amount(c: Column | str, default: float | None = 0.0,
                  source_type: T.DataType | None = None) -> Column:
     """Money amount as a decimal.

@@ -22,7 +22,8 @@ def ks_p_value(stat: Column, n: Column, m: Column, terms: int = 100) -> Column:
     lambda = D sqrt(nm / (n + m)); p = 2 sum_{k=1..terms} (-1)^(k-1)
     exp(-2 k^2 lambda^2), clipped to [0, 1], and 1 when lambda < 0.2.
     """
-    lam = stat * F.sqrt((n * m).cast("double") / (n + m).cast("double"))
+    n, m = n.cast("double"), m.cast("double")
+    lam = stat * F.sqrt(n * m / (n + m))
     series = F.aggregate(
         F.sequence(F.lit(1), F.lit(terms)),
         F.lit(0.0),

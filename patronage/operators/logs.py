@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions import minute_start
+from patronage.functions import lowered, minute_start
 
 #: Levels a record may carry (upper case only).
 LEVELS = ("INFO", "WARNING", "ERROR", "CRITICAL")
@@ -72,7 +72,7 @@ def line_filter(keyword: str = "", level: str = "ERROR") -> Column:
     """
     cond = F.lit(True)
     if keyword:
-        cond = cond & F.lower(F.col("value")).contains(keyword.lower())
+        cond = cond & lowered("value").contains(lowered(F.lit(keyword)))
     if level and level.upper() != ALL_LEVELS:
         cond = cond & F.upper(F.col("value")).contains(level.upper())
     return cond
