@@ -9,7 +9,7 @@ pairing tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import month_start, round_half_even
@@ -89,3 +89,37 @@ def cohort_retention_wide(retention: DataFrame, offsets: list[int]) -> DataFrame
             .pivot("cohort_index", offsets).agg(F.first("retention")))
     return wide.select("cohort_month", "cohort_size", *[
         F.coalesce(F.col(str(i)), F.lit(0.0)).alias(f"m{i}") for i in offsets])
+
+
+def first_waits(purchases: DataFrame) -> DataFrame:
+    """Per buyer: month of the first order, days until the next day with an order, and whether one came.
+
+    Customers without a second day are open, and have waited until the
+    table's latest order. A customer's rows shrink to distinct days first.
+    """
+    days = (purchases.where(F.col("order_date").isNotNull())
+            .select("customer_id", F.to_date("order_date").alias("_day")).groupBy("customer_id")
+            .agg(F.sort_array(F.collect_set("_day")).alias("_days")))
+    first, second = F.get("_days", F.lit(0)), F.get("_days", F.lit(1))
+    latest = purchases.agg(F.to_date(F.max("order_date"))).scalar()
+    return days.select("customer_id", F.trunc(first, "MM").alias("cohort_month"),
+                       F.date_diff(F.coalesce(second, latest), first).alias("wait"),
+                       second.isNotNull().alias("reordered"))
+
+
+def repurchase_curve(purchases: DataFrame) -> DataFrame:
+    """Share of each cohort that has ordered again by a number of days after the first order.
+
+    The Kaplan-Meier estimate: customers who have not reordered count as at
+    risk for as long as they have been watched, not as lost. The windows hold
+    one row for each cohort and number of days.
+    """
+    waits = first_waits(purchases).groupBy("cohort_month", "wait").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if("reordered").alias("reordered"))
+    by_cohort = Window.partitionBy("cohort_month")
+    later = by_cohort.orderBy(F.desc("wait")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_cohort.orderBy("wait").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = waits.withColumn("at_risk", F.sum("_all").over(later)).where(F.col("reordered") > 0)
+    staying = F.product(1 - F.col("reordered") / F.col("at_risk")).over(earlier)
+    return at_risk.select("cohort_month", F.col("wait").alias("day"), "at_risk", "reordered",
+                          (1 - staying).alias("reorder_share"))

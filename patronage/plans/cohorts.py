@@ -66,6 +66,20 @@ GROUP BY cohort_month, cohort_size
 #: The wide matrix over the full purchase span (offsets 0..17).
 COHORT_RETENTION_WIDE_SQL = cohort_retention_wide_sql(17)
 
+#: Kaplan-Meier share of reordering customers per cohort and day.
+REPURCHASE_CURVE_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS day FROM purchases WHERE order_date IS NOT NULL),
+n AS (SELECT customer_id, day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS next,
+             row_number() OVER (PARTITION BY customer_id ORDER BY day) AS place FROM d),
+w AS (SELECT CAST(date_trunc('month', day) AS DATE) AS cohort_month, next IS NOT NULL AS reordered,
+             coalesce(next, (SELECT max(day) FROM d)) - day AS wait FROM n WHERE place = 1),
+g AS (SELECT cohort_month, wait, count(*) AS n, count_if(reordered) AS reordered FROM w GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY cohort_month ORDER BY wait DESC) AS at_risk FROM g)
+SELECT cohort_month, CAST(wait AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk, reordered,
+       1 - product(1 - reordered / at_risk) OVER (PARTITION BY cohort_month ORDER BY wait) AS reorder_share
+FROM r WHERE reordered > 0
+"""
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -102,3 +116,8 @@ def cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     top = activity.agg(F.max("cohort_index")).first()[0]
     offsets = list(range(int(top) + 1)) if top is not None else [0]
     return ops.cohort_retention_wide(retention, offsets)
+
+
+def repurchase_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast first-time buyers order again, per cohort; those who have not yet count as open."""
+    return ops.repurchase_curve(_purchases(spark, data_dir))
