@@ -10,7 +10,7 @@ the highest R; ``invert_recency`` gives the conventional direction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import MONEY, day_diff
@@ -34,6 +34,8 @@ AT_RISK = "At Risk"
 POTENTIAL_LOYALIST = "Potential Loyalist"
 HIBERNATING = "Hibernating"
 OTHERS = "Others"
+#: Where customers come from who had not bought yet.
+NEW = "New"
 
 
 def rfm_table(purchases: DataFrame, snapshot: Column | None = None) -> DataFrame:
@@ -169,3 +171,17 @@ def rfm_value_map(segments: DataFrame) -> DataFrame:
     return segments.select(
         "customer_id", "recency", "frequency", "monetary", "RFM_score", "rfm_segment",
         (F.col("monetary") * F.col("frequency")).alias("clv_proxy"))
+
+
+def segment_migration(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers per pair of earlier and current segment, and their share of the earlier one.
+
+    Customers of ``now`` that ``before`` lacks come from ``New``.
+    """
+    moves = (now.select("customer_id", F.col("rfm_segment").alias("to_segment"))
+             .join(before.select("customer_id", F.col("rfm_segment").alias("from_segment")), "customer_id", "left")
+             .groupBy(F.coalesce("from_segment", F.lit(NEW)).alias("from_segment"), "to_segment")
+             .agg(F.count(F.lit(1)).alias("customers")))
+    # At most one row for each pair of segments reaches this window.
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return moves.withColumn("share", F.col("customers") / total)

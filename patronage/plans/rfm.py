@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.operators import rfm as ops
 from patronage.plans.layout import layout_for
@@ -121,6 +122,18 @@ sc AS (SELECT customer_id, CAST({_rank_sql('recency')} AS INTEGER) AS R_score,
 SELECT *, CAST(100 * R_score + 10 * F_score + M_score AS INTEGER) AS RFM_score FROM sc
 """
 
+#: Moves between segments in the last 90 days.
+SEGMENT_MIGRATION_SQL = f"""
+WITH now AS ({RFM_SEGMENTATION_SQL}),
+dated AS (SELECT * FROM purchases
+          WHERE order_date <= (SELECT max(order_date) - INTERVAL 90 DAY FROM purchases)),
+before AS ({RFM_SEGMENTATION_SQL.replace("FROM purchases", "FROM dated")}),
+moves AS (SELECT coalesce(b.rfm_segment, 'New') AS from_segment, n.rfm_segment AS to_segment,
+                 count(*) AS customers
+          FROM now n LEFT JOIN before b USING (customer_id) GROUP BY ALL)
+SELECT *, customers / sum(customers) OVER (PARTITION BY from_segment) AS share FROM moves
+"""
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -189,3 +202,16 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_value_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean order value times distinct orders, beside the segment scores."""
     return ops.rfm_value_map(current_segments(spark, data_dir))
+
+
+def segment_migration_job(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How customers moved between RFM segments in the last ``days`` days.
+
+    The earlier segments are those the segmentation gave when the feed ended
+    that long before its latest order: snapshot date and score edges come
+    from the earlier rows alone.
+    """
+    purchases = _purchases(spark, data_dir)
+    until = purchases.agg(F.timestamp_add("DAY", F.lit(-days), F.max("order_date"))).scalar()
+    before = segmentation(purchases.where(F.col("order_date") <= until))
+    return ops.segment_migration(before, current_segments(spark, data_dir))
