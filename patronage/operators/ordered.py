@@ -7,10 +7,10 @@ here keep the heavy work distributed:
 * :func:`exact_quantiles` -- linearly interpolated quantiles (the NumPy /
   ``quantile_cont`` definition) in three scans. A bounded
   ``percentile_approx`` sketch brackets every wanted rank in a narrow value
-  window; an exact count of the values below each window and a ranking of
-  the few values inside it then give the exact order statistics. Ties are
-  collapsed before ranking, so a value held by a third of all rows is one
-  row.
+  window, and a second sketch of the values inside narrows it again. An exact
+  count of the values below each window and a ranking of the few values left
+  in it then give the exact order statistics. Ties are collapsed before
+  ranking, so a value held by a third of all rows is one row.
 * :func:`approx_quantiles` -- the sketch alone, for very large inputs where
   a bounded rank error is acceptable.
 * :func:`prefix_sums` -- running sums in a global order: range partitioning
@@ -31,6 +31,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_MARGIN = 1e-3
+#: Cells into which the second sketch cuts a window, and its accuracy.
+CELLS, CELL_ACCURACY = 1000, 4000
+#: Windows with at most this many rows are ranked as they are.
+RANKED_AT_ONCE = 100_000
+#: Per-group tables up to this many rows are sent to every task.
+SENT_TO_ALL = 10_000
 
 
 def _rational(p: float) -> tuple[int, int]:
@@ -38,11 +44,14 @@ def _rational(p: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
-def _attach(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a small per-group table; without groups, attach its one row as a
-    scalar subquery (a keyless join would plan a nested-loop join)."""
+def _attach(df: DataFrame, small: DataFrame, keys: list[str], few: bool = True) -> DataFrame:
+    """Join a per-group table, sent to every task if there are ``few`` groups.
+
+    Without groups, its one row is attached as a scalar subquery (a keyless
+    join would plan a nested-loop join).
+    """
     if keys:
-        return df.join(F.broadcast(small), keys, how)
+        return df.join(F.broadcast(small) if few else small, keys)
     packed = small.select(F.struct(*small.columns).alias("_s")).scalar()
     return df.withColumn("_s", packed).select(*df.columns, *[f"_s.{c}" for c in small.columns])
 
@@ -58,10 +67,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     ignored. Returns one row per non-empty group with the ``by`` columns,
     ``n`` and ``quantiles`` (an array aligned with ``probs``).
 
-    Work: one sketch aggregate, one conditional-count
-    aggregate and one small ranking over about ``2 * margin * n`` distinct
-    values per quantile (all values when n is below
-    ``4 / (margin - 1/accuracy)``, a few thousand).
+    Work: one sketch aggregate, for very large groups one more inside the
+    windows it gives, and one aggregate that counts and ranks. Per quantile, that ranking holds
+    at most RANKED_AT_ONCE rows or about ``6 * margin * n / CELLS`` of them,
+    whichever is more: six million of 10^12 rows, collapsed to distinct values.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -86,6 +95,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     if inner:
         # One row per group, used four times below: compute the sketch once.
         stats = materialize(stats)
+        groups, largest = stats.agg(F.count(F.lit(1)), F.max("_n")).first()
+        few = groups <= SENT_TO_ALL
         small = math.ceil(4.0 / (margin - 1.0 / accuracy))
         bounds = []
         for idx, (j, _) in enumerate(inner):
@@ -93,7 +104,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             bounds.append(F.when(full, F.col("_min")).otherwise(F.col("_sketch")[2 * idx]).alias(f"_lo{j}"))
             bounds.append(F.when(full, F.col("_max")).otherwise(F.col("_sketch")[2 * idx + 1]).alias(f"_hi{j}"))
         windows = stats.select(*keys, "_n", *bounds)
-        picked = _pick_ranks(base, windows, keys, inner)
+        # A window holds about twice the margin; only larger ones are worth another scan.
+        if 3 * margin * (largest or 0) > RANKED_AT_ONCE:
+            windows = narrowed(base, windows, keys, inner, few)
+        picked = _pick_ranks(base, windows, keys, inner, few)
         stats = stats.join(picked, keys, "left") if keys else _attach(stats, picked, keys)
 
     items = []
@@ -107,48 +121,79 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     return stats.select(*keys, F.col("_n").alias("n"), F.array(*items).alias("quantiles"))
 
 
+def _position(p: float) -> tuple[str, str, int]:
+    """SQL for the whole part and the remainder of p (n - 1), and the divisor, in exact integers."""
+    num, den = _rational(p)
+    return f"((_n - 1) * {num}L) div {den}L", f"((_n - 1) * {num}L) % {den}L", den
+
+
+def narrowed(base: DataFrame, windows: DataFrame, keys: list[str], inner: list[tuple[int, float]],
+             few: bool = True) -> DataFrame:
+    """``windows`` cut down to a few cells around each wanted rank.
+
+    ``base`` holds the values ``_v``; ``windows`` one row per group with
+    ``_n`` and, per quantile j, the bounds ``_lo{j}`` and ``_hi{j}``.
+    """
+    grid = [i / CELLS for i in range(CELLS + 1)]
+    aggs = []
+    for j, _ in inner:
+        inside = F.col("_v").between(F.col(f"_lo{j}"), F.col(f"_hi{j}"))
+        aggs += [F.count_if(F.col("_v") < F.col(f"_lo{j}")).alias(f"_under{j}"),
+                 F.count_if(inside).alias(f"_in{j}"),
+                 F.percentile_approx(F.when(inside, F.col("_v")), grid, CELL_ACCURACY).alias(f"_grid{j}")]
+    found = _attach(base, windows.drop("_n"), keys, few).groupBy(*keys).agg(*aggs)
+    both = materialize(_attach(windows, found, keys, few))
+    bounds = []
+    for j, p in inner:
+        cell = F.floor((F.expr(_position(p)[0]) - F.col(f"_under{j}")) * CELLS / F.col(f"_in{j}")).cast("int")
+        # The sketch is off by a quarter of a cell, so the neighbouring cells hold the rank for certain.
+        low = F.get(f"_grid{j}", F.greatest(cell - 1, F.lit(0)))
+        high = F.get(f"_grid{j}", F.least(cell + 2, F.lit(CELLS)))
+        as_is = F.col(f"_in{j}") <= RANKED_AT_ONCE
+        bounds += [F.when(as_is, F.col(f"_lo{j}")).otherwise(low).alias(f"_lo{j}"),
+                   F.when(as_is, F.col(f"_hi{j}")).otherwise(high).alias(f"_hi{j}")]
+    return both.select(*keys, "_n", *bounds)
+
+
 def _pick_ranks(base: DataFrame, windows: DataFrame, keys: list[str],
-                inner: list[tuple[int, float]]) -> DataFrame:
-    """Exact order statistics for each bracketed quantile."""
-    lo_cols = [f"_lo{j}" for j, _ in inner]
+                inner: list[tuple[int, float]], few: bool) -> DataFrame:
+    """Exact order statistics for each bracketed quantile.
 
-    below = (_attach(base, windows.select(*keys, *lo_cols), keys)
-             .groupBy(*keys)
-             .agg(*[F.sum(F.when(F.col("_v") < F.col(f"_lo{j}"), 1).otherwise(0))
-                    .cast("long").alias(f"_below{j}") for j, _ in inner]))
+    A rank outside its window is an error, never a wrong value.
+    """
+    # One pass counts what lies below each window and collapses the rows inside
+    # any window to distinct values (map-side, so a value held by millions of
+    # rows is one row). Rows outside all windows become one row without a value.
+    inside = [F.col("_v").between(F.col(f"_lo{j}"), F.col(f"_hi{j}")) for j, _ in inner]
+    in_any = inside[0]
+    for cond in inside[1:]:
+        in_any = in_any | cond
+    distinct = (_attach(base, windows, keys, few).groupBy(*keys, F.when(in_any, F.col("_v")).alias("_v"))
+                .agg(F.count(F.lit(1)).alias("_c"),
+                     *[F.count_if(F.col("_v") < F.col(f"_lo{j}")).alias(f"_below{j}") for j, _ in inner]))
+    below = distinct.groupBy(*keys).agg(*[F.sum(f"_below{j}").alias(f"_below{j}") for j, _ in inner])
 
     targets = []
     for j, p in inner:
-        num, den = _rational(p)
-        # Position q (n - 1) = _k1 + _rem / _den in exact integer arithmetic.
+        whole, rest, den = _position(p)
+        # Position q (n - 1) = _k1 + _rem / _den.
         targets.append(F.struct(
-            F.lit(j).alias("_k"),
-            F.expr(f"((_n - 1) * {num}L) div {den}L").alias("_k1"),
-            F.expr(f"((_n - 1) * {num}L) % {den}L").alias("_rem"),
-            F.lit(den).cast("long").alias("_den"),
-            F.col(f"_below{j}").alias("_below"),
+            F.lit(j).alias("_k"), F.expr(whole).alias("_k1"), F.expr(rest).alias("_rem"),
+            F.lit(den).cast("long").alias("_den"), F.col(f"_below{j}").alias("_below"),
         ))
-    target_rows = (_attach(windows, below, keys)
+    target_rows = (_attach(windows, below, keys, few)
                    .select(*keys, F.explode(F.array(*targets)).alias("_t"))
                    .select(*keys, "_t.*"))
 
-    # Rows inside any window are first collapsed to distinct values (map-side,
-    # so a value held by millions of rows is one row), then tagged with the
-    # windows they fall in.
-    inside = [F.col("_v").between(F.col(f"_lo{j}"), F.col(f"_hi{j}")) for j, _ in inner]
-    in_any = inside[0]
-    for cond in inside[1:]:
-        in_any = in_any | cond
-    distinct = (_attach(base, windows, keys).where(in_any)
-                .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Each distinct value is tagged with the windows it falls in.
     hit = F.array(*[F.when(cond, F.lit(j)) for cond, (j, _) in zip(inside, inner)])
-    candidates = (_attach(distinct, windows, keys)
+    candidates = (_attach(distinct.where(F.col("_v").isNotNull()).select(*keys, "_v", "_c"), windows, keys, few)
                   .select(*keys, "_v", "_c", F.filter(hit, lambda x: x.isNotNull()).alias("_ks"))
                   .select(*keys, "_v", "_c", F.explode("_ks").alias("_k")))
 
     w = (Window.partitionBy(*keys, "_k").orderBy("_v")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (candidates.join(F.broadcast(target_rows), keys + ["_k"])
+    ranked = (candidates.join(F.broadcast(target_rows) if few else target_rows, keys + ["_k"])
               .withColumn("_end", F.col("_below") + F.sum("_c").over(w)))
     start = F.col("_end") - F.col("_c")
     k2 = F.col("_k1") + F.when(F.col("_rem") > 0, 1).otherwise(0)
@@ -156,9 +201,11 @@ def _pick_ranks(base: DataFrame, windows: DataFrame, keys: list[str],
     def covers(pos: Column) -> Column:
         return (start <= pos) & (pos < F.col("_end"))
 
+    outside = F.raise_error(F.lit("a quantile's rank lies outside its window")).cast("double")
     per_target = (ranked.groupBy(*keys, "_k", "_rem", "_den")
                   .agg(F.max(F.when(covers(F.col("_k1")), F.col("_v"))).alias("_x1"),
                        F.max(F.when(covers(k2), F.col("_v"))).alias("_x2"))
+                  .withColumns({"_x1": F.coalesce("_x1", outside), "_x2": F.coalesce("_x2", outside)})
                   .select(*keys, "_k",
                           (F.col("_x1") + (F.col("_x2") - F.col("_x1"))
                            * (F.col("_rem").cast("double") / F.col("_den"))).alias("_q")))
