@@ -133,7 +133,7 @@ def test_tokens_equal_the_tokenizers_library(documents, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
     coder = bpe.CorpusTokenizer(documents.sparkSession, path).learn_words(documents, n=50)
-    got = documents.select("doc_id", coder.encode("text").alias("ids")).withColumn("back", coder.decode("ids"))
+    got = documents.select("doc_id", coder.round_trip("text").alias("t")).selectExpr("doc_id", "t.ids", "t.text AS back")
     texts = {r[0]: r[1] or "" for r in rows}
     for r in got.collect():
         want = reference.encode(texts[r.doc_id], add_special_tokens=False).ids
