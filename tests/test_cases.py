@@ -316,3 +316,101 @@ def test_cart_abandonment_is_over_known_outcomes(spark):
     carts = spark.createDataFrame([("A", None, 1), ("A", None, 0), ("A", None, 0), ("A", None, None)],
                                   "category string, channel string, converted int")
     assert [tuple(r) for r in kpis.cart_abandonment(carts).collect()] == [("A", "Unknown", 4, 3, 2, 2 / 3)]
+
+
+def test_keywords_match_letter_by_letter(spark):
+    # Made-up log lines. A final sigma is the same letter as one inside a word.
+    lines = spark.createDataFrame([("h", "app.log", 1, "\u039f\u0394\u039f\u03a3\u0391 ERROR"), ("h", "app.log", 2, "x ERROR")],
+                                  "host string, file string, line_no long, value string")
+    assert [r.line_no for r in logs.filter_logs(lines, "\u039f\u0394\u039f\u03a3").collect()] == [1]
+
+
+def test_ks_p_value_of_billions_of_rows(spark):
+    from patronage.functions import ks_p_value
+
+    n = F.lit(4_000_000_000).cast("long")
+    row = spark.range(1).select(ks_p_value(F.lit(0.0), n, n).alias("same"), ks_p_value(F.lit(0.01), n, n).alias("far"))
+    assert row.first().same == 1.0 and row.first().far < 1e-9
+
+
+def test_quantiles_of_narrowed_windows(spark, monkeypatch):
+    import numpy as np
+
+    from patronage.operators import ordered
+
+    # Small limits stand for a table too large to rank its windows as they are.
+    monkeypatch.setattr(ordered, "RANKED_AT_ONCE", 300)
+    monkeypatch.setattr(ordered, "CELLS", 20)
+    ranked, pick = [], ordered._pick_ranks
+
+    def watched(base, windows, keys, inner, few):
+        bounds = windows.first()
+        ranked.extend(base.where(F.col("_v").between(bounds[f"_lo{j}"], bounds[f"_hi{j}"])).count() for j, _ in inner)
+        return pick(base, windows, keys, inner, few)
+
+    monkeypatch.setattr(ordered, "_pick_ranks", watched)
+    table = spark.range(400_000).select((F.xxhash64("id") % 1_000_003 / 7).alias("v"))
+    got = exact_quantiles(table, "v", [0.1, 0.5, 0.7]).first()
+    want = np.quantile(table.toPandas()["v"], [0.1, 0.5, 0.7])
+    assert got.quantiles == pytest.approx(list(want), rel=1e-12)
+    assert max(ranked) <= 300
+
+
+def test_repurchase_curve_keeps_open_customers_at_risk(spark):
+    # Waits of 1 and 3 days, and one customer still open after 2.
+    rows = purchases(spark, [(1, 1, D(2024, 1, 1), 1), (1, 2, D(2024, 1, 2), 1), (2, 3, D(2024, 1, 1), 1),
+                             (2, 4, D(2024, 1, 4), 1), (2, 4, D(2024, 1, 4), 1), (3, 5, D(2024, 1, 2), 1),
+                             (4, 6, None, 1)])
+    got = [(r.day, r.at_risk, r.reordered, round(r.reorder_share, 9))
+           for r in cohorts.repurchase_curve(rows).orderBy("day").collect()]
+    assert got == [(1, 3, 1, round(1 / 3, 9)), (3, 1, 1, 1.0)]
+
+
+def test_category_pairs_and_lift(spark):
+    from patronage.operators.baskets import category_affinity
+
+    rows = purchases(spark, [(1, 1, None, 1, "Books"), (1, 2, None, 1, " books "), (1, 3, None, 1, "Toys"),
+                             (2, 4, None, 1, "TOYS"), (3, 5, None, 1, "Books"), (3, 6, None, 1, "toys"),
+                             (4, 7, None, 1, "Garden"), (5, 8, None, 1, None), (6, 9, None, 1, "  ")])
+    # Four customers buy anything: 2 of them books, 3 toys, 2 both.
+    assert [tuple(r) for r in category_affinity(rows).collect()] == [
+        ("books", "toys", 2, 3, 2, pytest.approx(2 * 4 / 6))]
+
+
+def test_each_fault_of_the_purchase_feed(spark):
+    from patronage.operators import quality
+
+    when = D(2024, 1, 1)
+    rows = purchases(spark, [
+        (1, "fine", when, "1.5", "A", "web"), (1, "fine", when, "1.5", "A", "web"), (2, "amount", when, "12,50", "A", "web"),
+        (3, "date", None, "1", "A", "web"), (4, "blank", when, "1", " ", "web"), (5, "none", when, "1", "A", None),
+        (6, "spelled", when, "1", "a ", "WEB"), (7, "many", None, None, None, "web")])
+    faulty = quality.faulty_rows(rows)
+    assert {r.order_id: sorted(r.issues) for r in faulty.collect()} == {
+        "fine": ["repeated_row"], "amount": ["bad_amount"], "date": ["missing_date"], "blank": ["missing_category"],
+        "none": ["missing_channel"], "spelled": ["variant_category", "variant_channel"],
+        "many": ["bad_amount", "missing_category", "missing_date"]}
+    counts = {r.issue: (r.rows, r.share) for r in quality.issue_counts(faulty, F.lit(8)).collect()}
+    assert counts["any"] == (7, 7 / 8) and counts["bad_amount"] == (2, 0.25) and len(counts) == 8
+
+
+def test_backtest_counts_spend_after_the_score(spark):
+    from patronage.operators.backtest import score_backtest
+
+    scored = D(2024, 2, 1)
+    scores = spark.createDataFrame(
+        [(1, "v1", 90.0, scored), (1, "v1", 90.0, scored), (2, "v1", 10.0, scored), (3, "v1", None, scored),
+         (4, "v1", float("nan"), scored), (2, "v2", 5.0, scored)],
+        "customer_id long, model_version string, predicted_clv double, scored_at timestamp_ntz")
+    orders = purchases(spark, [(1, 1, D(2024, 1, 1), 500), (1, 2, scored, 500), (1, 3, D(2024, 3, 1), 40),
+                               (1, 4, D(2024, 3, 1), -10), (2, 5, D(2024, 3, 1), "n/a"), (3, 6, D(2024, 3, 1), 7)])
+    got = {(r.model_version, r.decile): tuple(r)[2:] for r in score_backtest(scores, orders).collect()}
+    # Two customers fill deciles 1 and 6. A version without later revenue has no shares.
+    assert got == {("v1", 1): (1, 90.0, 30.0, 1.0), ("v1", 6): (1, 10.0, 0.0, 0.0), ("v2", 1): (1, 5.0, 0.0, None)}
+
+
+def test_moves_between_segments(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "customer_id long, rfm_segment string")
+    now = frame([(1, "Loyal"), (2, "At Risk"), (3, "At Risk")])
+    got = rfm.segment_migration(frame([(1, "Loyal"), (2, "Loyal")]), now).collect()
+    assert {tuple(r) for r in got} == {("Loyal", "Loyal", 1, 0.5), ("Loyal", "At Risk", 1, 0.5), ("New", "At Risk", 1, 1.0)}

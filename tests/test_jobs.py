@@ -42,6 +42,61 @@ def test_retrain_only_on_drift_or_request(spark, sf001, fresh_workspace):
     assert model.model_path(spark, sf001).endswith("v0002")
 
 
+def test_rollback_restores_an_earlier_version(spark, sf001, fresh_workspace):
+    from patronage.operators.model import BoostingParams, ModelNotFoundError
+
+    scores = lambda df: {r.customer_id: r.predicted_clv for r in df.collect()}
+    model.train_and_register(spark, sf001, BoostingParams(max_iter=4, max_depth=2))
+    first = scores(model.clv_scoring_job(spark, sf001))
+    model.train_and_register(spark, sf001, BoostingParams(max_iter=8, max_depth=3))
+    assert model.active_version(spark, sf001) == 2
+    second = scores(model.clv_scoring_job(spark, sf001))
+    assert first != second
+
+    back = model.model_rollback_job(spark, sf001)
+    assert {r.version for r in back.select("version").distinct().collect()} == {1}
+    assert scores(back) == first == scores(model.clv_scoring_job(spark, sf001))
+    assert model.model_path(spark, sf001).endswith("v0001")
+    with pytest.raises(ModelNotFoundError):
+        model.model_rollback_job(spark, sf001, version=9)
+    assert model.active_version(spark, sf001) == 1
+    # The first version stays active when there is none before it; a later one can return.
+    model.model_rollback_job(spark, sf001)
+    assert model.active_version(spark, sf001) == 1
+    assert scores(model.model_rollback_job(spark, sf001, version=2)) == second
+
+
+def test_period_summaries_take_in_late_and_replaced_files(spark, tmp_path, fresh_workspace):
+    import datetime as dt
+
+    from patronage.plans import periods
+    from patronage.schemas import PURCHASES
+
+    # Made-up orders: a flat month, then one with twice the amounts.
+    def arrive(name, start, days, factor):
+        rows = [(i, f"o{i}", dt.datetime(2024, 1, 1) + dt.timedelta(start + i % days), str(factor * (i % 100 + 1)),
+                 None, None, None, None, None, None, None) for i in range(3000)]
+        folder = tmp_path / "in" / "purchases.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        spark.createDataFrame(rows, PURCHASES).toPandas().to_parquet(folder / name, coerce_timestamps="us")
+
+    arrive("a.parquet", 0, 30, 1)
+    arrive("b.parquet", 30, 30, 2)
+    drift = {r.bucket: r for r in periods.period_drift_job(spark, str(tmp_path / "in")).collect()}
+    assert drift[5].upper_edge == pytest.approx(50, abs=1) and drift[10].upper_edge is None
+    assert sum(r.baseline_share for r in drift.values()) == pytest.approx(1)
+    # Of 2, 4, .. 200 a twentieth is at most 10, and 55 % are above 90.
+    assert drift[1].current_share == pytest.approx(0.05, abs=0.02)
+    assert drift[10].current_share == pytest.approx(0.55, abs=0.02)
+
+    arrive("late.parquet", 30, 30, 2)
+    days = periods.daily_summaries(spark, str(tmp_path / "in"))
+    assert {r.n for r in days.where("day >= '2024-01-31'").collect()} == {200}
+    arrive("b.parquet", 30, 15, 2)
+    days = periods.daily_summaries(spark, str(tmp_path / "in"))
+    assert {r.n for r in days.where("day >= '2024-01-31'").collect()} == {300, 100}
+
+
 def test_report_figures_match_the_queries(spark, sf001, fresh_workspace):
     from patronage.plans import kpis
 

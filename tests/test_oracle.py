@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare_frames, duckdb_frame
-from patronage.plans import cohorts, drift, features, kpis, logs, model, playbook, rfm
+from patronage.plans import audits, cohorts, drift, features, kpis, logs, model, playbook, rfm
 
 CASES = [
     ("ingest_purchases", features.ingest_purchases, features.INGEST_PURCHASES_SQL, None),
@@ -33,6 +33,11 @@ CASES = [
     ("rfm_segmentation_job", rfm.rfm_segmentation_job, rfm.RFM_SEGMENTATION_SQL, ["customer_id"]),
     ("segment_counts", rfm.segment_counts, rfm.SEGMENT_COUNTS_SQL, ["rfm_segment"]),
     ("rfm_value_map", rfm.rfm_value_map, rfm.RFM_VALUE_MAP_SQL, ["customer_id"]),
+    ("segment_migration_job", rfm.segment_migration_job, rfm.SEGMENT_MIGRATION_SQL, ["from_segment", "to_segment"]),
+    ("repurchase_curve_job", cohorts.repurchase_curve_job, cohorts.REPURCHASE_CURVE_SQL, ["cohort_month", "day"]),
+    ("purchase_quality_job", audits.purchase_quality_job, audits.PURCHASE_QUALITY_SQL, ["issue"]),
+    ("category_affinity", audits.category_affinity, audits.CATEGORY_AFFINITY_SQL, ["category_a", "category_b"]),
+    ("score_backtest_job", audits.score_backtest_job, audits.SCORE_BACKTEST_SQL, ["model_version", "decile"]),
     ("cohort_index", cohorts.cohort_index, cohorts.COHORT_INDEX_SQL, None),
     ("cohort_activity", cohorts.cohort_activity, cohorts.COHORT_ACTIVITY_SQL, ["cohort_month", "cohort_index"]),
     ("cohort_sizes", cohorts.cohort_sizes, cohorts.COHORT_SIZES_SQL, ["cohort_month"]),
