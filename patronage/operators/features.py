@@ -214,14 +214,20 @@ def feature_store(purchases: DataFrame, status: DataFrame | None,
     else:
         agg = _customer_aggregate(purchases, snapshot_date(purchases), cutoff)
         future = F.coalesce(F.col("_future_rev"), F.lit(0).cast(MONEY)).cast("double")
+    rates = cart_conversion(purchases, cart_events) if use_cart_events else None
+    return complete_store(agg, future, status, rates)
+
+
+def complete_store(agg: DataFrame, future: Column, status: DataFrame | None,
+                   rates: DataFrame | None = None) -> DataFrame:
+    """The feature store's columns from each customer's totals, label, status and cart rate."""
     base = agg.select(
         *_feature_columns(agg, True),
         "category_diversity", "channel_diversity",
         (F.col("category_diversity") / F.col("_rows")).alias("cross_sell_rate"),
         future.alias("future_clv"),
     )
-    if use_cart_events:
-        rates = cart_conversion(purchases, cart_events)
+    if rates is not None:
         base = base.join(rates, "customer_id", "left").withColumn(
             "cart_conversion_rate", F.coalesce("cart_conversion_rate", F.lit(0.0)))
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 from patronage.session import input_version, workspace_for
 from patronage.sources.tables import table_path
 
+#: Folder of the streams' tables and progress.
+STREAMS = "streams"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,3 +39,11 @@ def layout_for(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Layout of ``data_dir``; outputs go to ``work_dir`` or the shared workspace."""
     return Layout(data_dir.rstrip("/"), (work_dir or workspace_for(spark, data_dir)).rstrip("/"),
                   input_version(spark, data_dir))
+
+
+def stream_paths(spark: SparkSession, data_dir: str, name: str, *settings: object) -> tuple[str, str]:
+    """Output and checkpoint of a stream; each choice of settings has its own, so none resumes another's."""
+    if settings:
+        name += "-" + hashlib.sha1(json.dumps(settings, default=str).encode("utf-8")).hexdigest()[:12]
+    base = layout_for(spark, data_dir).kept(f"{STREAMS}/{name}")
+    return f"{base}/output", f"{base}/checkpoint"

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import logs as ops
-from patronage.plans.layout import layout_for
+from patronage.plans.layout import layout_for, stream_paths
 from patronage.sources import read_log_lines, read_table, table_exists, write_and_reload
 from patronage.sources.tables import is_missing_path
 from patronage.streaming import logs as log_streams
 from patronage.streaming import purchases as purchase_streams
 
 LOG_TABLE = "log_records"
-STREAMS = "streams"
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
@@ -167,22 +163,13 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _stream_paths(spark: SparkSession, data_dir: str, name: str, *filters: str) -> tuple[str, str]:
-    """Output and checkpoint of a stream; each filter has its own, so none resumes another's."""
-    layout = layout_for(spark, data_dir)
-    if filters:
-        name += "-" + hashlib.sha1(json.dumps(filters).encode("utf-8")).hexdigest()[:12]
-    base = layout.kept(f"{STREAMS}/{name}")
-    return f"{base}/output", f"{base}/checkpoint"
-
-
 def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
                       level: str = "ERROR") -> DataFrame:
     """Follow the log lines as a stream and deliver the matching ones exactly once.
 
     Runs the stream over everything available and returns the delivered lines.
     """
-    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_filter", keyword, level)
+    output, checkpoint = stream_paths(spark, data_dir, "log_stream_filter", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_filter_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
@@ -192,18 +179,16 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
 def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
                    level: str = "ALL") -> DataFrame:
     """Per-minute record counts by level, kept up to date from the log stream."""
-    output, checkpoint = _stream_paths(spark, data_dir, "log_stream_job", keyword, level)
+    output, checkpoint = stream_paths(spark, data_dir, "log_counts", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
     query = log_streams.log_counts_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
-    updates = _read_output(spark, output, "minute timestamp_ntz, level string, lines long, "
-                                          "batch_id long")
-    return log_streams.latest_counts(updates)
+    return log_streams.read_log_counts(spark, output)
 
 
 def purchase_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and orders, kept up to date from the purchase feed as a stream."""
-    output, checkpoint = _stream_paths(spark, data_dir, "purchase_stream_revenue")
+    output, checkpoint = stream_paths(spark, data_dir, "purchase_stream_revenue")
     source = layout_for(spark, data_dir).table("purchases")
     query = purchase_streams.monthly_revenue_stream(spark, source, output, checkpoint)
     query.awaitTermination()

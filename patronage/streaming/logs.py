@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators import logs as ops
-from patronage.streaming.sources import parquet_stream
+from patronage.streaming.partials import add_partial, read_partials
+from patronage.streaming.sources import parquet_stream, with_trigger
 from patronage.schemas import LOG_LINES
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
 def log_filter_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       keyword: str = "", level: str = "ERROR", available_now: bool = True,
                       processing_time: str | None = "2 seconds") -> StreamingQuery:
@@ -31,7 +24,7 @@ def log_filter_stream(spark: SparkSession, source: str, output: str, checkpoint:
     matched = ops.filter_logs(stream, keyword, level)
     writer = (matched.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def log_count_updates(lines: DataFrame, keyword: str = "", level: str = "ALL",
@@ -62,27 +55,29 @@ def log_counts_stream(spark: SparkSession, source: str, output: str, checkpoint:
                       processing_time: str | None = "2 seconds") -> StreamingQuery:
     """Keep per-minute counts up to date in ``output``.
 
-    Each micro-batch writes only the counts it changed into its own
-    ``batch_id=<n>`` folder (replays overwrite the same folder); the current
-    table is the newest count per key, see :func:`read_log_counts`.
+    Each micro-batch stores only the counts it changed; the current table is
+    the newest count per key, see :func:`read_log_counts`.
     """
     stream = parquet_stream(spark, source, LOG_LINES)
     updates = log_count_updates(stream, keyword, level, watermark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        add_partial(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), output, batch_id, latest_counts)
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    return _trigger(writer, available_now, processing_time).start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def latest_counts(updates: DataFrame) -> DataFrame:
     """The newest count of every (minute, level) among the batch updates."""
     return (updates.groupBy("minute", "level")
-            .agg(F.max_by("lines", "batch_id").alias("lines")))
+            .agg(F.max_by("lines", "batch_id").alias("lines"), F.max("batch_id").alias("batch_id")))
 
 
 def read_log_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current per-minute counts kept by :func:`log_counts_stream`."""
-    return latest_counts(spark.read.parquet(output))
+    updates = read_partials(spark, output)
+    if updates is None:
+        return spark.createDataFrame([], "minute timestamp_ntz, level string, lines long")
+    return latest_counts(updates).drop("batch_id")

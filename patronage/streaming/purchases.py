@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions import MONEY, month_start
 from patronage.operators.features import amount_of
-from patronage.streaming.sources import parquet_stream
+from patronage.streaming.sources import parquet_stream, with_trigger
 from patronage.schemas import PURCHASES
 
 
@@ -43,8 +43,4 @@ def monthly_revenue_stream(spark: SparkSession, source: str, output: str, checkp
     writer = (updates.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def _strip_scheme(path: str) -> str:
@@ -27,3 +28,10 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> Data
         folder, name = posixpath.split(target)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+    """Process what has arrived and stop, or keep following at the given pace."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time) if processing_time else writer

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare_frames, duckdb_frame
-from patronage.plans import audits, cohorts, drift, features, kpis, logs, model, playbook, rfm
+from patronage.plans import activity, audits, cohorts, drift, features, kpis, logs, model, playbook, rfm
 
 CASES = [
     ("ingest_purchases", features.ingest_purchases, features.INGEST_PURCHASES_SQL, None),
@@ -96,6 +96,9 @@ CASES = [
     ("line_severity", logs.line_severity, logs.LINE_SEVERITY_SQL, ["host", "file", "line_no"]),
     ("log_stream_filter", logs.log_stream_filter, logs.FILTER_LOGS_SQL, ["host", "file", "line_no"]),
     ("log_stream_job", logs.log_stream_job, logs.LOG_TIMELINE_SQL, ["minute", "level"]),
+    ("cart_session_job", activity.cart_session_job, activity.CART_SESSIONS_SQL, ["customer_id", "session_start"]),
+    ("lapse_alarm_job", activity.lapse_alarm_job, activity.LAPSES_SQL, ["customer_id", "last_order_date"]),
+    ("feature_store_update_job", activity.feature_store_update_job, features.BUILD_FEATURE_STORE_SQL, ["customer_id"]),
     ("purchase_stream_revenue", logs.purchase_stream_revenue, kpis.MONTHLY_REVENUE_SQL, ["month"]),
 ]
 
