@@ -108,23 +108,23 @@ def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text
     have no lines; an empty table stays empty. Columns named n_lines and
     n_cut_lines are replaced. Blank lines are deleted with the run around them.
     """
-    marked = documents.drop("n_lines", "n_cut_lines").withColumns({
-        "_doc": F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))),
-        "_mark": F.xxhash64(text)})
-    slim = marked.select(F.col("_doc").alias("doc"), F.col("_mark").alias("mark"), F.col(text).alias("_text"))
+    # The caller's columns travel as one, so that their names cannot clash with those used here.
+    marked = documents.drop("n_lines", "n_cut_lines").select(
+        F.struct("*").alias("row"), F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"),
+        F.xxhash64(text).alias("mark"))
+    own = F.col("row")[text]
     # Rows repeated in full would double their own lines.
-    lines = settled(lines_of(slim, "_text").distinct())
+    lines = settled(lines_of(marked.select("doc", "mark", own.alias("text")), "text").distinct())
     cuts = (repeated_runs(lines, min_words).groupBy("doc", "mark")
-            .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_cut"))
-            .select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"), "_cut"))
-    whole = marked.join(cuts, ["_doc", "_mark"], "left").withColumn("_all", F.split(text, "\n"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_all") - 1), "_cut")
-    shortened = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get("_all", i)), "\n"))
-    return whole.withColumns({
-        "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.size("_all")).cast("long"),
-        "n_cut_lines": F.coalesce(F.size("_cut"), F.lit(0)).cast("long"),
-        text: shortened}).select(*documents.drop("n_lines", "n_cut_lines").columns, "n_lines", "n_cut_lines")
+            .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("cut")))
+    whole = marked.join(cuts, ["doc", "mark"], "left").withColumn("all", F.split(own, "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "cut")
+    shortened = F.when(F.col("cut").isNull(), own).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("all", i)), "\n"))
+    return whole.select(
+        F.col("row").withField(text, shortened).alias("row"),
+        F.when(own.isNull(), 0).otherwise(F.size("all")).cast("long").alias("n_lines"),
+        F.coalesce(F.size("cut"), F.lit(0)).cast("long").alias("n_cut_lines")).select("row.*", "n_lines", "n_cut_lines")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,9 +83,11 @@ def mix_sources(documents: DataFrame, *, levels: list[str], weights=WEIGHTS, tok
     drawn together. An empty table stays empty. A column named epoch is replaced.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    keyed = documents.drop("epoch").withColumns(
-        {n: F.coalesce(F.col(c).cast("string"), F.lit(MISSING)) for n, c in zip(names, levels, strict=True)}
-        | {"_tokens": F.coalesce(F.col(tokens).cast("long"), F.lit(0)), "_id": F.col(id_column)})
+    # The caller's columns travel as one, so that their names cannot clash with those used here.
+    keyed = documents.drop("epoch").select(
+        F.struct("*").alias("row"), F.coalesce(F.col(tokens).cast("long"), F.lit(0)).alias("_tokens"),
+        F.col(id_column).alias("_id"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(n) for n, c in zip(names, levels, strict=True)])
     slim = settled(keyed.select(*names, "_tokens", "_id"))
     leaves = slim.groupBy(*names).agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("n"))
     total = slim.agg(F.sum("_tokens")).first()[0] or 0
@@ -116,7 +118,7 @@ def mix_sources(documents: DataFrame, *, levels: list[str], weights=WEIGHTS, tok
     drawn = F.col("_passes") + F.when(turn <= F.col("_last"), 1).otherwise(0)
     return (keyed.join(settled(plan), names).withColumn("_drawn", drawn).filter(F.col("_drawn") > 0)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_drawn") - 1)))
-            .select(*documents.drop("epoch").columns, "epoch"))
+            .select("row.*", "epoch"))
 
 
 def with_domain(documents: DataFrame) -> DataFrame:

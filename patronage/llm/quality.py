@@ -25,6 +25,7 @@ WINDOW = 8
 MIN_WORDS = 20
 SYMBOLS = r"[#*$%&|<>]"
 GOOD, BAD, ABSTAIN = 1, -1, 0
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_loose_marks", "n_capital_runs")
 ROUNDS = 50
 
 
@@ -34,9 +35,12 @@ def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal
     an earlier line), n_repeat_words (words inside 8-word windows that occur
     twice or more in the text), n_loose_marks (punctuation that follows no
-    letter or digit) and n_capital_runs. A null text counts as empty.
+    letter or digit) and n_capital_runs. A null text counts as empty. Columns
+    of these names are replaced.
     """
-    staged = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    # The caller's columns travel as one, so that their names cannot clash with those used here.
+    staged = documents.drop(*MEASURES).select(
+        F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     staged = staged.withColumn("_words", words_of(F.col("_text")))
     paired = lambda step: lambda x, i: F.xxhash64(x, F.get("_names", i + step))
     # A window is named by doubling: hashes of 1, 2, 4 and then 8 words.
@@ -68,7 +72,7 @@ def with_text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(covered["n"], F.lit(0)).cast("long"),
         "n_loose_marks": count(r"(?<![\p{L}\p{N}])[^\p{L}\p{N}\s]"),
         "n_capital_runs": count(r"\p{Lu}{2}"),
-    }).drop("_text", "_words", "_names", "_windows", "_sorted", "_starts", "_lines")
+    }).select("row.*", *MEASURES)
 
 
 def base_failed() -> Column:
@@ -147,11 +151,11 @@ def score_quality(documents: DataFrame, text: str = "text",
     Columns of the input with the names of the results are replaced.
     """
     votes = quality_votes()
-    measured = (with_text_measures(documents, text).withColumn("base_failed", base_failed())
-                .withColumns({f"_vote_{name}": v for name, v in votes.items()}))
-    if carry is not None:
-        measured = measured.drop(*[c for c in documents.columns if c not in carry])
-    measured = settled(measured)
+    results = [*MEASURES, "base_failed", "p_good", "kept"]
+    carried = [c for c in (documents.columns if carry is None else carry) if c not in results]
+    rows = documents.select(F.struct(*carried).alias("row"), F.col(text).alias("text"))
+    measured = settled(with_text_measures(rows).withColumn("base_failed", base_failed())
+                       .withColumns({f"_vote_{name}": v for name, v in votes.items()}).drop("text"))
     names = [f"_vote_{name}" for name in votes]
     # Texts that fail the base rules would teach the model nothing but length.
     counts = measured.filter(~F.col("base_failed")).groupBy(*names).count().collect()
@@ -164,7 +168,7 @@ def score_quality(documents: DataFrame, text: str = "text",
         odds = odds + value
     return (measured.withColumn("p_good", F.when(F.col("base_failed"), 0.0)
                                 .otherwise(1 / (1 + F.exp(-odds))))
-            .withColumn("kept", F.col("p_good") >= 0.5).drop(*names))
+            .withColumn("kept", F.col("p_good") >= 0.5).select("row.*", *results))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

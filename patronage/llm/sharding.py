@@ -51,9 +51,10 @@ def assign_shards(df: DataFrame, *, key: list[str], size: str, limit: int = SHAR
     and repeated rows are spread over several shards when they must be. An
     existing column ``shard`` is replaced; an empty table stays empty.
     """
-    rows = settled(df.drop("shard").withColumns({
-        "_key": F.xxhash64(*key), "_at": F.monotonically_increasing_id(),
-        "_size": F.coalesce(F.col(size).cast("long"), F.lit(0))}))
+    # The caller's columns travel as one, so that their names cannot clash with those used here.
+    rows = settled(df.drop("shard").select(
+        F.struct("*").alias("row"), F.xxhash64(*key).alias("_key"), F.monotonically_increasing_id().alias("_at"),
+        F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("_size")))
     open_rows, done = rows.withColumn("_bucket", F.lit("")), None
     step = 0
     while True:
@@ -69,8 +70,7 @@ def assign_shards(df: DataFrame, *, key: list[str], size: str, limit: int = SHAR
         placed = placed.join(directory, ["_bucket", "_cell"])
         whole = F.lpad(F.bin("_cell"), n_bits, "0")
         name = F.concat("_bucket", F.substring(whole, F.lit(1), F.col("_depth")))
-        found = placed.filter(F.col("_depth").isNotNull()).withColumn("shard", name)
-        found = found.select(*[c for c in rows.columns if not c.startswith("_")], "shard")
+        found = placed.filter(F.col("_depth").isNotNull()).select("row.*", name.alias("shard"))
         done = found if done is None else done.unionByName(found)
         if directory.filter(F.col("_depth").isNull()).isEmpty():
             return done
