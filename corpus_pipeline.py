@@ -3,6 +3,11 @@
 ``run(spark, sf_dir)`` reads ``documents`` from a folder and applies STAGES in
 order. Every stage is written to the shared folder as Parquet and read again,
 so a lost executor never repeats a finished stage.
+
+All columns of ``documents`` and any further ones pass through unchanged, but
+for text and n_chars where lines are cut. The last stage adds ids and n_tokens,
+in place of columns of these names. Documents with a null or empty text fail
+the quality rules; very long ones are treated whole; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,14 +32,18 @@ MIX = ({"crawl": 4.0, "curated": 6.0}, {"en": 7.0, "de": 1.0, "fr": 1.0, "es": 1
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return score_quality(docs, carry=docs.columns).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return score_quality(rows, carry=["doc"]).filter("kept").select("doc.*")
 
 
 def drop_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs, and documents of which no word is left."""
-    cut = drop_repeated_lines(docs).filter((F.col("n_cut_lines") == 0) | F.col("text").rlike(WORD))
-    return cut.withColumn("n_chars", F.when(F.col("n_cut_lines") > 0, F.char_length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.drop("text").columns).alias("doc"), "doc_id", "text")
+    cut = drop_repeated_lines(rows).filter((F.col("n_cut_lines") == 0) | F.col("text").rlike(WORD))
+    changed = {"text": F.col("text"),
+               "n_chars": F.when(F.col("n_cut_lines") > 0, F.char_length("text").cast("long"))
+               .otherwise(F.col("doc.n_chars"))}
+    return cut.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +54,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw nine tenths of the words by domain, language and source, no document twice."""
-    mixed = mix_sources(with_domain(docs), levels=["domain", "lang", "source"], weights=MIX,
+    rows = with_domain(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", "source")).drop("text")
+    mixed = mix_sources(rows, levels=["domain", "lang", "source"], weights=MIX,
                         tokens="n_words", share=0.9, epochs=1)
-    return mixed.select(*docs.columns)
+    return mixed.select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
