@@ -44,8 +44,8 @@ def cart_session_job(spark: SparkSession, data_dir: str, gap: dt.timedelta = SES
     Follows the events as a stream. Each run adds what has arrived since the
     last one and returns all sessions.
     """
-    output, checkpoint = stream_paths(spark, data_dir, "cart_sessions", gap)
     source = layout_for(spark, data_dir).table("cart_events")
+    output, checkpoint = stream_paths(spark, data_dir, source, "cart_sessions", gap)
     sessions.cart_session_stream(spark, source, output, checkpoint, gap).awaitTermination()
     return sessions.read_sessions(spark, output, gap)
 
@@ -56,8 +56,8 @@ def lapse_alarm_job(spark: SparkSession, data_dir: str, days: int = LAPSE.days)
     Follows the purchases as a stream and returns all alarms that still hold.
     """
     lapse = dt.timedelta(days=days)
-    output, checkpoint = stream_paths(spark, data_dir, "lapse_alarms", days)
     source = layout_for(spark, data_dir).table("purchases")
+    output, checkpoint = stream_paths(spark, data_dir, source, "lapse_alarms", days)
     sessions.lapse_alarm_stream(spark, source, output, checkpoint, lapse).awaitTermination()
     return sessions.read_alarms(spark, output, lapse)
 
@@ -68,8 +68,9 @@ def feature_store_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The result equals a full build over all purchases.
     """
     layout = layout_for(spark, data_dir)
-    output, checkpoint = stream_paths(spark, data_dir, "feature_store")
+    source = layout.table("purchases")
+    output, checkpoint = stream_paths(spark, data_dir, source, "feature_store")
     status = lambda: read_customer_status(spark, layout.table("customer_status"))
-    features.feature_store_stream(spark, layout.table("purchases"), output, checkpoint, status).awaitTermination()
+    features.feature_store_stream(spark, source, output, checkpoint, status).awaitTermination()
     store = f"{output}/store"
     return read_table(spark, store) if table_exists(spark, store) else spark.createDataFrame([], FEATURE_STORE)

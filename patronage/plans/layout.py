@@ -7,8 +7,10 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from patronage.session import input_version, workspace_for
+from patronage.sources.store import read_table, table_exists, write_table
 from patronage.sources.tables import table_path
 
 #: Folder of the streams' tables and progress.
@@ -41,9 +43,25 @@ def layout_for(spark: SparkSession, data_dir: str, work_dir: str | None = None)
                   input_version(spark, data_dir))
 
 
-def stream_paths(spark: SparkSession, data_dir: str, name: str, *settings: object) -> tuple[str, str]:
-    """Output and checkpoint of a stream; each choice of settings has its own, so none resumes another's."""
+def stream_paths(spark: SparkSession, data_dir: str, source: str, name: str, *settings: object) -> tuple[str, str]:
+    """Output and checkpoint of a stream over the table at ``source``.
+
+    Each choice of settings has its own, so none resumes another's. Files that
+    arrive are added to what was counted. If a counted file has been replaced
+    since, its old rows cannot be taken back, so the stream begins anew.
+    """
     if settings:
         name += "-" + hashlib.sha1(json.dumps(settings, default=str).encode("utf-8")).hexdigest()[:12]
     base = layout_for(spark, data_dir).kept(f"{STREAMS}/{name}")
-    return f"{base}/output", f"{base}/checkpoint"
+    present = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    run = 0
+    while table_exists(spark, f"{base}/run-{run}/files"):
+        counted = read_table(spark, f"{base}/run-{run}/files")
+        same = ["length", "modificationTime"]
+        now = present.select("path", F.struct(*same).alias("now"))
+        if counted.join(now, "path").where(F.struct(*same) != F.col("now")).isEmpty():
+            present = present.join(counted, "path", "left_anti")
+            break
+        run += 1
+    write_table(present, f"{base}/run-{run}/files", mode="append")
+    return f"{base}/run-{run}/output", f"{base}/run-{run}/checkpoint"

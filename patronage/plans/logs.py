@@ -169,8 +169,8 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
 
     Runs the stream over everything available and returns the delivered lines.
     """
-    output, checkpoint = stream_paths(spark, data_dir, "log_stream_filter", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
+    output, checkpoint = stream_paths(spark, data_dir, source, "log_stream_filter", keyword, level)
     query = log_streams.log_filter_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
     return _read_output(spark, output, "host string, file string, line_no long, value string")
@@ -179,8 +179,8 @@ def log_stream_filter(spark: SparkSession, data_dir: str, keyword: str = "",
 def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
                    level: str = "ALL") -> DataFrame:
     """Per-minute record counts by level, kept up to date from the log stream."""
-    output, checkpoint = stream_paths(spark, data_dir, "log_counts", keyword, level)
     source = layout_for(spark, data_dir).table("log_lines")
+    output, checkpoint = stream_paths(spark, data_dir, source, "log_counts", keyword, level)
     query = log_streams.log_counts_stream(spark, source, output, checkpoint, keyword, level)
     query.awaitTermination()
     return log_streams.read_log_counts(spark, output)
@@ -188,8 +188,8 @@ def log_stream_job(spark: SparkSession, data_dir: str, keyword: str = "",
 
 def purchase_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and orders, kept up to date from the purchase feed as a stream."""
-    output, checkpoint = stream_paths(spark, data_dir, "purchase_stream_revenue")
     source = layout_for(spark, data_dir).table("purchases")
+    output, checkpoint = stream_paths(spark, data_dir, source, "purchase_stream_revenue")
     query = purchase_streams.monthly_revenue_stream(spark, source, output, checkpoint)
     query.awaitTermination()
     return _read_output(spark, output, "month date, revenue double, orders long")

@@ -129,3 +129,23 @@ def test_undated_orders_have_features_but_no_label(spark, tmp_path):
     update_features(undated, 0, str(tmp_path), None)
     row, = spark.read.parquet(f"{tmp_path}/store").collect()
     assert (row.recency, row.frequency, row.tenure, row.total_revenue, row.future_clv) == (0.0, 1.0, 0, 1.0, 0.0)
+
+
+def test_a_replaced_file_is_counted_anew(spark, fresh_workspace, tmp_path):
+    from patronage.plans.logs import purchase_stream_revenue
+    table = tmp_path / "purchases.parquet"
+    table.mkdir()
+
+    def put(name, *days):
+        made = str(tmp_path / f"{name}-{len(days)}")
+        orders(spark, *days).coalesce(1).write.parquet(made)
+        part, = [f for f in os.listdir(made) if f.endswith(".parquet")]
+        os.replace(os.path.join(made, part), table / f"{name}.parquet")
+
+    counted = lambda: sum(r.orders for r in purchase_stream_revenue(spark, str(tmp_path)).collect())
+    put("a", (1, 0), (1, 1))
+    assert counted() == 2
+    put("b", (1, 2))
+    assert counted() == counted() == 3
+    put("a", (1, 0), (1, 1), (1, 3), (1, 4))
+    assert counted() == counted() == 5
