@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions import month_start, round_half_even
+from patronage.functions import MONEY, month_start, round_half_even
+from patronage.operators.features import amount_of
 
 
 def _months_between(start: str, end: str) -> F.Column:
@@ -123,3 +124,27 @@ def repurchase_curve(purchases: DataFrame) -> DataFrame:
     staying = F.product(1 - F.col("reordered") / F.col("at_risk")).over(earlier)
     return at_risk.select("cohort_month", F.col("wait").alias("day"), "at_risk", "reordered",
                           (1 - staying).alias("reorder_share"))
+
+
+def cohort_revenue(purchases: DataFrame) -> DataFrame:
+    """Revenue per cohort and month since its first order, and the running value per customer.
+
+    Every cohort has a row for each month up to the latest order of anyone;
+    months without orders add nothing.
+    """
+    months = (purchases.where(F.col("order_date").isNotNull())
+              .select("customer_id", month_start("order_date").alias("order_month"), amount_of(purchases).alias("amount"))
+              .groupBy("customer_id", "order_month").agg(F.sum("amount").cast(MONEY).alias("amount")))
+    months = months.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+    index = _months_between("cohort_month", "order_month")
+    earned = (months.groupBy("cohort_month", index.alias("cohort_index"))
+              .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("customers")))
+    last = purchases.agg(F.max(month_start("order_date")).alias("last_month")).scalar()
+    grid = (earned.where(F.col("cohort_index") == 0).withColumn("last_month", last)
+            .select("cohort_month", F.col("customers").alias("cohort_size"),
+                    F.explode(F.sequence(F.lit(0), _months_between("cohort_month", "last_month"))).alias("cohort_index")))
+    full = (grid.join(earned.drop("customers"), ["cohort_month", "cohort_index"], "left")
+            .withColumn("amount", F.coalesce("amount", F.lit(0))))
+    total = F.sum("amount").over(Window.partitionBy("cohort_month").orderBy("cohort_index")).cast("double")
+    return full.select("cohort_month", "cohort_index", "cohort_size", F.col("amount").cast("double").alias("revenue"),
+                       total.alias("cumulative_revenue"), (total / F.col("cohort_size")).alias("revenue_per_customer"))

@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators.carts import cart_recovery
 from patronage.operators.sessions import LAPSE, SESSION_GAP
 from patronage.plans.layout import layout_for, stream_paths
 from patronage.schemas import FEATURE_STORE
-from patronage.sources import read_customer_status, read_table, table_exists
+from patronage.sources import read_cart_events, read_customer_status, read_purchases, read_table, table_exists
 from patronage.streaming import features, sessions
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
@@ -35,6 +36,25 @@ WHERE (next IS NULL OR next > order_date + INTERVAL 2160 HOUR)
   AND order_date + INTERVAL 2160 HOUR < (SELECT max(order_date) FROM purchases)
 """
 
+#: Abandoned carts followed by an order in their category within seven days.
+CART_RECOVERY_SQL = r"""
+WITH p AS (SELECT DISTINCT customer_id, lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category, order_date
+           FROM purchases),
+c AS (SELECT row_number() OVER () AS cart, customer_id, event_date, cart_value,
+             lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category
+      FROM cart_events
+      WHERE converted <> 1 AND event_date + INTERVAL 168 HOUR <= (SELECT max(order_date) FROM purchases)),
+f AS (SELECT cart, c.category, any_value(CASE WHEN isnan(cart_value) THEN 0 ELSE coalesce(cart_value, 0) END) AS value,
+             any_value(event_date) AS left_at, min(order_date) AS bought
+      FROM c LEFT JOIN p ON p.customer_id = c.customer_id AND p.category = c.category
+           AND order_date > event_date AND order_date <= event_date + INTERVAL 168 HOUR
+      WHERE c.category <> '' GROUP BY ALL)
+SELECT category, count(*) AS abandoned, count(bought) AS recovered, count(bought) / count(*) AS recovery_rate,
+       coalesce(sum(value) FILTER (bought IS NOT NULL), 0) AS recovered_value,
+       avg(date_diff('microsecond', left_at, bought) / 3600000000) AS mean_hours
+FROM f GROUP BY category
+"""
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -74,3 +94,10 @@ def feature_store_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features.feature_store_stream(spark, source, output, checkpoint, status).awaitTermination()
     store = f"{output}/store"
     return read_table(spark, store) if table_exists(spark, store) else spark.createDataFrame([], FEATURE_STORE)
+
+
+def cart_recovery_job(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How many abandoned carts turn into an order after all, and how soon, to time reminders."""
+    layout = layout_for(spark, data_dir)
+    return cart_recovery(read_cart_events(spark, layout.table("cart_events")),
+                         read_purchases(spark, layout.table("purchases")), days)

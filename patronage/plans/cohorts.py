@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cohorts as ops
+from patronage.plans.features import CLEAN_PURCHASES_SQL
 from patronage.plans.layout import layout_for
 from patronage.sources import read_purchases, write_and_reload
 
@@ -80,6 +81,22 @@ SELECT cohort_month, CAST(wait AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at
 FROM r WHERE reordered > 0
 """
 
+#: Revenue per cohort and month since the first order, running total included.
+COHORT_REVENUE_SQL = f"""
+WITH c AS ({CLEAN_PURCHASES_SQL}),
+d AS (SELECT customer_id, amount_dec, date_trunc('month', order_date) AS month,
+             min(date_trunc('month', order_date)) OVER (PARTITION BY customer_id) AS cohort
+      FROM c WHERE order_date IS NOT NULL),
+s AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM d GROUP BY cohort),
+g AS (SELECT cohort, cohort_size, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM d)) + 1)) AS i FROM s),
+r AS (SELECT cohort, i, cohort_size, CAST(coalesce(sum(amount_dec), 0) AS DOUBLE) AS revenue
+      FROM g LEFT JOIN d USING (cohort) WHERE d.month = cohort + to_months(CAST(i AS INTEGER)) GROUP BY ALL),
+f AS (SELECT g.cohort, g.i, g.cohort_size, coalesce(r.revenue, 0) AS revenue FROM g LEFT JOIN r USING (cohort, i))
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(i AS INTEGER) AS cohort_index, cohort_size, revenue,
+       sum(revenue) OVER w AS cumulative_revenue, sum(revenue) OVER w / cohort_size AS revenue_per_customer
+FROM f WINDOW w AS (PARTITION BY cohort ORDER BY i)
+"""
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -121,3 +138,8 @@ def cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast first-time buyers order again, per cohort; those who have not yet count as open."""
     return ops.repurchase_curve(_purchases(spark, data_dir))
+
+
+def cohort_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cohort has spent per customer, month by month since its first order."""
+    return ops.cohort_revenue(_purchases(spark, data_dir))

@@ -97,6 +97,8 @@ CASES = [
     ("log_stream_filter", logs.log_stream_filter, logs.FILTER_LOGS_SQL, ["host", "file", "line_no"]),
     ("log_stream_job", logs.log_stream_job, logs.LOG_TIMELINE_SQL, ["minute", "level"]),
     ("cart_session_job", activity.cart_session_job, activity.CART_SESSIONS_SQL, ["customer_id", "session_start"]),
+    ("cart_recovery_job", activity.cart_recovery_job, activity.CART_RECOVERY_SQL, ["category"]),
+    ("cohort_revenue_job", cohorts.cohort_revenue_job, cohorts.COHORT_REVENUE_SQL, ["cohort_month", "cohort_index"]),
     ("lapse_alarm_job", activity.lapse_alarm_job, activity.LAPSES_SQL, ["customer_id", "last_order_date"]),
     ("feature_store_update_job", activity.feature_store_update_job, features.BUILD_FEATURE_STORE_SQL, ["customer_id"]),
     ("purchase_stream_revenue", logs.purchase_stream_revenue, kpis.MONTHLY_REVENUE_SQL, ["month"]),
