@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from patronage.functions import lowered, trimmed
 from patronage.operators.features import amount_of
+from patronage.operators.ordered import SENT_TO_ALL, materialize
 
 ANY = "any"
 ISSUES = ("bad_amount", "missing_date", "missing_category", "missing_channel", "variant_category",
           "variant_channel", "repeated_row")
 
 
-def rare_spellings(rows: DataFrame, column: str) -> DataFrame:
+def rare_spellings(purchases: DataFrame, column: str) -> DataFrame:
     """Values that a more frequent one equals but for case and outer white space."""
-    counts = (rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_copies").alias("_n"))
+    counts = (purchases.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_text", lowered(trimmed(column))))
     usual = counts.groupBy("_text").agg(F.max("_n").alias("_most"))
     return counts.join(usual, "_text").where(F.col("_n") < F.col("_most")).select(column)
@@ -25,13 +26,15 @@ def faulty_rows(purchases: DataFrame) -> DataFrame:
     """Every row with an issue, as received, with the names of its issues.
 
     Of rows that are equal in every column, all but one are repeats. Equal
-    rows are counted before the shuffle and travel as one.
+    rows are counted before the shuffle and travel as one. A feed has few
+    categories and channels, so the rare spellings go to the rows: sending the
+    rows to their spelling would put most of the feed into a few tasks.
     """
     columns = purchases.columns
     rows = purchases.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     for column in ("category", "channel"):
-        rare = rare_spellings(rows, column).withColumn(f"_rare_{column}", F.lit(True))
-        rows = rows.join(rare, column, "left")
+        rare = materialize(rare_spellings(purchases, column).withColumn(f"_rare_{column}", F.lit(True)))
+        rows = rows.join(F.broadcast(rare) if rare.count() <= SENT_TO_ALL else rare, column, "left")
 
     def missing(column: str) -> Column:
         return F.coalesce(trimmed(column) == "", F.lit(True))

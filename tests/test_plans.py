@@ -111,3 +111,19 @@ def test_hot_customer_is_reduced_before_the_shuffle(spark):
     assert "HashAggregate" in text[exchange:]
     hot = fs.where(F.col("customer_id") == 7).first()
     assert hot.frequency == 10_000 and hot.monetary == 100_000.0
+
+
+def test_rows_are_not_dealt_out_by_their_spelling(spark, sf001):
+    from patronage.operators.quality import faulty_rows
+    from patronage.sources import read_purchases
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with a feed too large for a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(faulty_rows(read_purchases(spark, f"{sf001}/purchases.parquet")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # With six categories, a shuffle by category would fill six tasks at most.
+    assert text.count("BroadcastHashJoin") == 2 and "hashpartitioning(customer_id" in text
+    assert "hashpartitioning(category" not in text and "hashpartitioning(channel" not in text
