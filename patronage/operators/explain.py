@@ -3,7 +3,8 @@
 Spark ML has no SHAP, so the trees of the saved model (their splits, leaf
 values and training covers, a few thousand nodes whatever the data size)
 are shipped to the Python workers, and ``mapInPandas`` explains each Arrow
-batch of customers with NumPy.
+batch with NumPy. Customers whose features lie between the same split
+thresholds have the same SHAP values, so each such set is explained once.
 
 For one tree the path-dependent expectation given a feature set S is
 ``sum over leaves L of v_L * prod over path features j of (o_j if j in S
@@ -26,10 +27,13 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows explained in one go, which bounds a task's memory.
+ROWS_AT_ONCE = 500
+
 
 @dataclass
 class Leaf:
@@ -190,6 +194,20 @@ def tree_tables(spark: SparkSession, model_path: str, model: PipelineModel) -> l
     return [leaves_of_tree(trees[t]) for t in sorted(trees)]
 
 
+def split_cell(features: list[str], leaves: list[list[Leaf]]) -> Column:
+    """How many of each feature's split thresholds a row exceeds; -1 for a missing value."""
+    cuts: list[set[float]] = [set() for _ in features]
+    for leaf in (leaf for tree in leaves for leaf in tree):
+        for f, low, high in zip(leaf.features, leaf.lower, leaf.upper):
+            cuts[f].update(float(t) for t in (low, high) if np.isfinite(t))
+
+    def exceeded(value: Column, thresholds: set[float]) -> Column:
+        above = F.filter(F.array(*map(F.lit, sorted(thresholds))).cast("array<double>"), lambda t: value > t)
+        return F.when(value.isNull() | F.isnan(value), -1).otherwise(F.size(above))
+
+    return F.array(*[exceeded(F.col(f), cuts[i]) for i, f in enumerate(features)])
+
+
 def shap_values(rows: DataFrame, features: list[str], leaves: list[list[Leaf]],
                 weights: list[float], key: str = "customer_id") -> DataFrame:
     """Per row: one SHAP value per feature, the base value and the tree sum.
@@ -199,7 +217,7 @@ def shap_values(rows: DataFrame, features: list[str], leaves: list[list[Leaf]],
     by the model (trees x leaves x 2^depth), not by the data, and they
     travel with the task.
     """
-    fields = [T.StructField(key, T.LongType())]
+    fields = [T.StructField("_cell", T.ArrayType(T.IntegerType()))]
     fields += [T.StructField(f, T.DoubleType()) for f in features]
     fields += [T.StructField("_base", T.DoubleType()), T.StructField("_tree_sum", T.DoubleType())]
     schema = T.StructType(fields)
@@ -209,9 +227,10 @@ def shap_values(rows: DataFrame, features: list[str], leaves: list[list[Leaf]],
     def explain(batches):
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=np.float64)
-            phi = explain_rows(x, groups, len(features))
+            phi = np.concatenate([explain_rows(x[i:i + ROWS_AT_ONCE], groups, len(features))
+                                  for i in range(0, max(len(x), 1), ROWS_AT_ONCE)])
             out = pd.DataFrame(phi, columns=features)
-            out.insert(0, key, pdf[key].to_numpy())
+            out.insert(0, "_cell", pdf["_cell"].to_numpy())
             out["_base"] = base
             out["_tree_sum"] = base + phi.sum(axis=1)
             yield out
@@ -219,7 +238,12 @@ def shap_values(rows: DataFrame, features: list[str], leaves: list[list[Leaf]],
     # Python workers may not have this package installed: ship the explainer
     # (and its leaf tables) with the task instead of importing it there.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return rows.select(key, *features).mapInPandas(explain, schema)
+    placed = rows.withColumn("_cell", split_cell(features, leaves))
+    # Few rows, but much work for each: spread them over all cores.
+    cells = placed.groupBy("_cell").agg(*[F.min(f).alias(f) for f in features]).repartition(
+        rows.sparkSession.sparkContext.defaultParallelism)
+    values = cells.mapInPandas(explain, schema)
+    return placed.select(key, "_cell").join(values, "_cell").drop("_cell")
 
 
 def mean_abs_shap(values: DataFrame, features: list[str]) -> DataFrame:
